@@ -4,7 +4,8 @@ A position over a total order is computed the way a distributed
 ``zipWithIndex`` works: range-partition and sort, count the rows of each
 partition, turn the counts into offsets, and add each row's index within its
 partition. The offsets table has one row per partition, so broadcasting it is
-bounded by the partition count, never by the data.
+bounded by the partition count, never by the data. The sorted, tagged rows
+are checkpointed so that counts and rows come from the same partitioning.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos", par
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    # Range bounds come from a sample whose input order can vary between runs,
+    # so the tagged rows are written once to the shared checkpoint folder and
+    # both the offsets and the rows are read from that single copy.
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset")
