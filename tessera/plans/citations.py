@@ -215,3 +215,87 @@ def sort_by_key_job(spark: SparkSession, inputs: str, out: str) -> None:
     """
     counts = X.citation_counts(_text_citations(spark, inputs))
     write_kv_text(counts.orderBy("cited").coalesce(1), out, "cited", "n_citations", mode="errorifexists")
+
+
+# ---------------------------------------------------------------- user logic
+
+
+def map_records(spark: SparkSession, tables: str) -> DataFrame:
+    """User map over citation records: each non-header line becomes its reversed edge.
+
+    Headers emit nothing, so the output has zero or one record per input.
+    """
+    from tessera.operators.custom import map_records as run_map
+
+    def reverse_edges(batch):
+        kept = batch[~batch["key"].str.contains("CITING", regex=False)]
+        return kept.rename(columns={"key": "value", "value": "key"})[["key", "value"]]
+
+    return run_map(cite_edges(spark, tables).select("key", "value"), reverse_edges, "key STRING, value STRING")
+
+
+def reduce_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """User reduce per cited value: number of lines and of distinct citing keys.
+
+    Partial results per (value, salt) are merged per value, so a heavily cited
+    patent is reduced on many tasks first.
+    """
+    import pandas as pd
+
+    from tessera.operators.custom import reduce_groups as run_reduce
+
+    def partial(key, rows):
+        return pd.DataFrame(
+            {"value": [key[0]], "n_lines": [len(rows)], "keys": [sorted(set(rows["key"]))]}
+        )
+
+    def combine(key, parts):
+        keys = set()
+        for ks in parts["keys"]:
+            keys.update(ks)
+        return pd.DataFrame({"value": [key[0]], "n_lines": [int(parts["n_lines"].sum())], "n_keys": [len(keys)]})
+
+    edges = _citations(spark, tables).select("key", "value")
+    return run_reduce(
+        edges,
+        ["value"],
+        partial,
+        "value STRING, n_lines BIGINT, n_keys BIGINT",
+        combine=combine,
+        combine_schema="value STRING, n_lines BIGINT, keys ARRAY<STRING>",
+    )
+
+
+def user_map_reduce_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The map/reduce template with user functions: map to (cited, 1), reduce by summing.
+
+    The result equals citation_counts, which makes the template checkable.
+    """
+    import pandas as pd
+
+    from tessera.operators.custom import map_records as run_map
+    from tessera.operators.custom import reduce_groups as run_reduce
+
+    def to_ones(batch):
+        kept = batch[~batch["key"].str.contains("CITING", regex=False)]
+        cited = kept["value"].astype("int64").astype("int32")
+        return pd.DataFrame({"cited": cited, "one": 1})
+
+    def summed(key, rows):
+        return pd.DataFrame({"cited": [key[0]], "n_citations": [int(rows["one"].sum())]})
+
+    ones = run_map(cite_edges(spark, tables).select("key", "value"), to_ones, "cited INT, one BIGINT")
+    schema = "cited INT, n_citations BIGINT"
+    return run_reduce(ones, ["cited"], summed, schema, combine=lambda k, p: summed(k, p.rename(columns={"n_citations": "one"})), combine_schema=schema)
+
+
+# The ranking command recorded for the count files: reorder by field 2, numerically, descending.
+RANKING_COMMAND = "sort -r -nk 2"
+
+
+def pipe_command(spark: SparkSession, tables: str) -> DataFrame:
+    """count_lines piped through the ranking command as both mapper and reducer."""
+    from tessera.operators.custom import pipe_command as run_pipe
+
+    lines = read_lines_table(spark, f"{tables}/count_lines.parquet")
+    return run_pipe(lines, RANKING_COMMAND, RANKING_COMMAND)

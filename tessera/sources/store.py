@@ -4,10 +4,10 @@ Work files live under the cluster's shared checkpoint folder, named by the
 session setting ``spark.checkpoint.dir``; nothing is written to a
 machine-local temporary folder.
 
-A stored table is a folder of numbered versions (``v=00000001`` ...). A
-version counts once Spark's committer has written its ``_SUCCESS`` marker,
-which happens after every data file is in place, and readers take the newest
-committed version. Replacing a table therefore never exposes a mix of old
+A stored table is a folder of numbered versions (``v=00000001`` ...), each
+holding one or more named tables. A version counts once its ``_COMMITTED``
+marker exists, which is created after every table of the version is fully
+written, and readers take the newest committed version. Replacing a table therefore never exposes a mix of old
 and new files, and a writer that stops half way leaves an uncommitted folder
 that readers ignore and the next run writes over.
 """
@@ -45,6 +45,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+_COMMIT_MARKER = "_COMMITTED"
+
+
 def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     """(number, committed) of every version folder under ``root``."""
     fs, p = _fs(spark, root)
@@ -58,7 +61,7 @@ def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
                 number = int(name[len(_VERSION_PREFIX):])
             except ValueError:
                 continue
-            committed = bool(fs.exists(status.getPath().suffix("/_SUCCESS")))
+            committed = bool(fs.exists(status.getPath().suffix("/" + _COMMIT_MARKER)))
             out.append((number, committed))
     return sorted(out)
 
@@ -73,23 +76,32 @@ def version_path(root: str, number: int) -> str:
     return f"{root.rstrip('/')}/{_VERSION_PREFIX}{number:08d}"
 
 
-def read_table(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    """The newest committed version of a stored table, or None if there is none."""
+def read_table(spark: SparkSession, root: str, name: str = "data", schema: str | None = None) -> DataFrame | None:
+    """Table ``name`` of the newest committed version at ``root``, or None if there is none."""
     number = current_version(spark, root)
     if number is None:
         return None
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(version_path(root, number))
+    return reader.parquet(f"{version_path(root, number)}/{name}")
 
 
-def publish_table(spark: SparkSession, df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next version of the table at ``root`` and return its number.
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> int:
+    """Write ``tables`` together as the next version at ``root`` and return its number.
 
-    Data and marker are written by one Spark job; the version becomes visible
-    only when the marker exists.
+    Each table is written by its own Spark job; the version becomes visible
+    only when the commit marker is created after the last of them. A run that
+    stops earlier leaves an uncommitted folder, which the next run replaces.
     """
     versions = _versions(spark, root)
-    latest_committed = max((n for n, ok in versions if ok), default=0)
-    number = latest_committed + 1
-    df.write.mode("overwrite").parquet(version_path(root, number))
+    number = max((n for n, ok in versions if ok), default=0) + 1
+    base = version_path(root, number)
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
+    fs, p = _fs(spark, f"{base}/{_COMMIT_MARKER}")
+    fs.create(p, True).close()
     return number
+
+
+def publish_table(spark: SparkSession, df: DataFrame, root: str, name: str = "data") -> int:
+    """Write one table as the next version at ``root``; see :func:`publish_tables`."""
+    return publish_tables(spark, {name: df}, root)
