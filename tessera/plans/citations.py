@@ -299,3 +299,30 @@ def pipe_command(spark: SparkSession, tables: str) -> DataFrame:
 
     lines = read_lines_table(spark, f"{tables}/count_lines.parquet")
     return run_pipe(lines, RANKING_COMMAND, RANKING_COMMAND)
+
+
+# ---------------------------------------------------------------- graph
+
+
+def _int_edges(spark: SparkSession, tables: str) -> DataFrame:
+    from tessera.operators.graph import integer_edges
+
+    return integer_edges(_citations(spark, tables))
+
+
+def citation_pagerank(spark: SparkSession, tables: str) -> DataFrame:
+    from tessera.operators.graph import pagerank
+
+    return pagerank(_int_edges(spark, tables))
+
+
+def citation_components(spark: SparkSession, tables: str) -> DataFrame:
+    from tessera.operators.graph import connected_components
+
+    return connected_components(_int_edges(spark, tables))
+
+
+def two_hop_citers(spark: SparkSession, tables: str) -> DataFrame:
+    from tessera.operators.graph import two_hop_citers as two_hop
+
+    return two_hop(_int_edges(spark, tables))

@@ -9,7 +9,7 @@ after dropping trailing empty parts, and values read as big-endian doubles.
 # Winning price and volume cells per row key, with parsed keys and decoded values.
 _TICK_CELLS = r"""
 c AS (
-  SELECT row_key, qualifier, version, value FROM tas_cells
+  SELECT row_key, qualifier, version, value FROM {source}
   WHERE family = 'TsData' AND qualifier IN ({qualifiers}) {start_row}
 ),
 k AS (
@@ -45,13 +45,19 @@ _P = "'TRDPRC_1'"
 _FROM_MSFT = "AND row_key >= 'MSFT'"
 
 
-def _ticks(qualifiers: str, start_row: str = "", fill: bool = True, require_price: bool = False) -> str:
+_STORED = "tas_cells"
+_MERGED = "(SELECT * FROM tas_cells UNION ALL SELECT * FROM tas_late)"
+
+
+def _ticks(
+    qualifiers: str, start_row: str = "", fill: bool = True, require_price: bool = False, source: str = _STORED
+) -> str:
     price = "max(num) FILTER (WHERE qualifier = 'TRDPRC_1')"
     volume = "max(num) FILTER (WHERE qualifier = 'TRDVOL_1')"
     having = f"HAVING count(*) FILTER (WHERE qualifier = 'TRDPRC_1') > 0" if require_price else ""
     if fill:
         price, volume = f"coalesce({price}, 0.0)", f"coalesce({volume}, 0.0)"
-    cells = _TICK_CELLS.format(qualifiers=qualifiers, start_row=start_row)
+    cells = _TICK_CELLS.format(qualifiers=qualifiers, start_row=start_row, source=source)
     return (
         "WITH " + cells + f""",
 ticks AS (
@@ -61,8 +67,10 @@ ticks AS (
     )
 
 
-def _bars(width: int, start_row: str = "", fill: bool = True, require_price: bool = False) -> str:
-    return _ticks(_PV, start_row, fill, require_price) + f"""
+def _bars(
+    width: int, start_row: str = "", fill: bool = True, require_price: bool = False, source: str = _STORED
+) -> str:
+    return _ticks(_PV, start_row, fill, require_price, source) + f"""
 SELECT ric, epoch_s - (((epoch_s % {width}) + {width}) % {width}) AS bar_s,
        arg_min(price, struct_pack(e := epoch_s, k := row_key)) AS "open",
        coalesce(max(price) FILTER (WHERE NOT isnan(price)), max(price)) AS high,
@@ -77,6 +85,50 @@ HOUR_BARS_SQL = _bars(3600)
 DAY_BARS_SQL = _bars(86400)
 START_ROW_MINUTE_BARS_SQL = _bars(60, _FROM_MSFT)
 PRICED_MINUTE_BARS_SQL = _bars(60, fill=False, require_price=True)
+MERGED_MINUTE_BARS_SQL = _bars(60, source=_MERGED)
+
+BAR_REVISIONS_SQL = f"""
+WITH old AS ({MINUTE_BARS_SQL}),
+new AS ({MERGED_MINUTE_BARS_SQL})
+SELECT n.ric, n.bar_s, CASE WHEN o.n_ticks IS NULL THEN 'added' ELSE 'changed' END AS kind,
+       o."close" AS old_close, n."close" AS new_close, o.n_ticks AS old_n_ticks, n.n_ticks AS new_n_ticks
+FROM new n LEFT JOIN old o ON n.ric = o.ric AND n.bar_s = o.bar_s
+WHERE o.n_ticks IS NULL
+   OR NOT (n."open" IS NOT DISTINCT FROM o."open" AND n.high IS NOT DISTINCT FROM o.high
+           AND n.low IS NOT DISTINCT FROM o.low AND n."close" IS NOT DISTINCT FROM o."close"
+           AND n.n_ticks = o.n_ticks
+           AND abs(n.volume - o.volume) <= 1e-9 * greatest(abs(n.volume), abs(o.volume)))"""
+
+CORRECTED_TRADES_SQL = r"""
+WITH pv AS (
+  SELECT row_key, version, max(value) AS value FROM tas_cells
+  WHERE family = 'TsData' AND qualifier = 'TRDPRC_1' GROUP BY ALL
+), k AS (
+  SELECT row_key, count(*) AS n_versions,
+         min(struct_pack(v := version, n := value IS NOT NULL, b := value)) AS f,
+         max(struct_pack(v := version, n := value IS NOT NULL, b := value)) AS c
+  FROM pv GROUP BY row_key HAVING count(*) >= 2
+), d AS (
+  SELECT row_key, n_versions, f.v AS first_version, f.b AS fb, c.v AS current_version, c.b AS cb,
+         ('0x' || hex(f.b))::UBIGINT AS fu, ('0x' || hex(c.b))::UBIGINT AS cu FROM k
+)
+SELECT row_key, n_versions, first_version,
+  CASE WHEN fb IS NULL OR octet_length(fb) <> 8 THEN NULL ELSE
+    (CASE WHEN fu >= 9223372036854775808 THEN -1.0 ELSE 1.0 END) *
+    (CASE WHEN ((fu >> 52) & 2047) = 0 THEN (fu & 4503599627370495)::DOUBLE * pow(2.0, -1074)
+          WHEN ((fu >> 52) & 2047) = 2047 THEN
+            (CASE WHEN (fu & 4503599627370495) = 0 THEN 'inf'::DOUBLE ELSE 'nan'::DOUBLE END)
+          ELSE ((fu & 4503599627370495) + 4503599627370496)::DOUBLE * pow(2.0, ((fu >> 52) & 2047)::INT - 1075)
+     END) END AS first_value,
+  current_version,
+  CASE WHEN cb IS NULL OR octet_length(cb) <> 8 THEN NULL ELSE
+    (CASE WHEN cu >= 9223372036854775808 THEN -1.0 ELSE 1.0 END) *
+    (CASE WHEN ((cu >> 52) & 2047) = 0 THEN (cu & 4503599627370495)::DOUBLE * pow(2.0, -1074)
+          WHEN ((cu >> 52) & 2047) = 2047 THEN
+            (CASE WHEN (cu & 4503599627370495) = 0 THEN 'inf'::DOUBLE ELSE 'nan'::DOUBLE END)
+          ELSE ((cu & 4503599627370495) + 4503599627370496)::DOUBLE * pow(2.0, ((cu >> 52) & 2047)::INT - 1075)
+     END) END AS current_value
+FROM d"""
 
 BUCKETED_TICKS_SQL = _ticks(_PV) + """
 SELECT row_key, ric, epoch_s, price, volume, epoch_s - (((epoch_s % 60) + 60) % 60) AS bar_s,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import citations, citations_sql, markets, markets_sql
+from tessera.plans import citations, citations_sql, maintenance, markets, markets_sql
 
 from conftest import assert_same_rows, duck_rows
 
@@ -27,6 +27,15 @@ CASES = [
     (markets.drop_malformed_keys, markets_sql.WELL_FORMED_CELLS_SQL),
     (markets.split_row_keys, markets_sql.SPLIT_ROW_KEYS_SQL),
     (markets.late_writes_by_day, markets_sql.LATE_WRITES_BY_DAY_SQL),
+    (markets.corrected_trades, markets_sql.CORRECTED_TRADES_SQL),
+    (maintenance.compacted_cells, markets_sql.COMPACTED_CELLS_SQL),
+    (maintenance.merged_late_cells, markets_sql.MERGED_CELLS_SQL),
+    (maintenance.upserted_minute_bars, markets_sql.MERGED_MINUTE_BARS_SQL),
+    (maintenance.late_bar_revisions, markets_sql.BAR_REVISIONS_SQL),
+    (maintenance.quarantined_cell_rows, markets_sql.CELL_PROBLEMS_SQL),
+    (maintenance.quarantined_citation_lines, citations_sql.LINE_PROBLEMS_SQL),
+    (citations.user_map_reduce_job, citations_sql.CITATION_COUNTS_SQL),
+    (citations.pipe_command, citations_sql.COUNT_LINES_SQL),
     (citations.scan_kv_text, citations_sql.SCANNED_KV_TEXT_SQL),
     (citations.swap_key_value, citations_sql.SWAPPED_EDGES_SQL),
     (citations.drop_header_rows, citations_sql.HEADERLESS_EDGES_SQL),
