@@ -106,14 +106,17 @@ def pivot_ticks(
     volume: str | None = VOLUME,
     fill: float | None = 0.0,
     require_price: bool = False,
+    strict: bool = True,
 ) -> DataFrame:
     """Pivot each row key's newest price and volume cells into one trade record.
 
     ``group_cols`` are extra columns that depend on the row key only (such as
     ``ric``, ``epoch_s`` or a bucket); grouping on them lets a caller keep an
     existing partitioning. Only winning cells are decoded, and an undecodable
-    winner fails the job. ``fill`` replaces an absent cell; ``require_price``
-    drops trades without a price cell instead.
+    winner fails the job; with ``strict=False`` that trade is left out instead
+    (a stream does this, since a later write may still supersede the cell).
+    ``fill`` replaces an absent cell; ``require_price`` drops trades without a
+    price cell instead.
     """
     aggs = [F.max(F.when(F.col("qualifier") == price, F.struct("version", "value"))).alias("_p")]
     if volume is not None:
@@ -121,6 +124,9 @@ def pivot_ticks(
     grouped = cells.groupBy(*group_cols, "row_key").agg(*aggs)
     if require_price:
         grouped = grouped.filter(F.col("_p").isNotNull())
+    if not strict:
+        for c in ["_p", "_v"] if volume is not None else ["_p"]:
+            grouped = grouped.filter(F.col(c).isNull() | is_double_bytes(F.col(f"{c}.value")))
 
     def settle(c: str, what: str) -> Column:
         decoded = F.when(F.col(c).isNotNull(), strict_double(F.col(f"{c}.value"), what))

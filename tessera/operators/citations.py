@@ -118,6 +118,11 @@ def inverted_index(edges: DataFrame, sep: str = ",") -> DataFrame:
     and repeated lines never travel twice; the sorted list is then expanded.
     """
     per_pair = edges.groupBy("value", "key").agg(F.count(F.lit(1)).alias("n"))
+    return index_from_pair_counts(per_pair, sep)
+
+
+def index_from_pair_counts(per_pair: DataFrame, sep: str = ",") -> DataFrame:
+    """Inverted index rows from (value, key, n) line counts; see :func:`inverted_index`."""
     lists = per_pair.groupBy("value").agg(
         F.sort_array(F.collect_list(F.struct(F.col("key").alias("k"), F.col("n").alias("n")))).alias("ks")
     )

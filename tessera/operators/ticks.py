@@ -33,6 +33,7 @@ def trade_ticks(
     price_only: bool = False,
     require_price: bool = False,
     start_row: str | None = None,
+    strict: bool = True,
 ) -> DataFrame:
     """Typed trades (row_key, ric, epoch_s, price[, volume]) from a cell table.
 
@@ -48,6 +49,7 @@ def trade_ticks(
         volume=None if price_only else VOLUME,
         fill=fill,
         require_price=require_price,
+        strict=strict,
     )
 
 
@@ -91,6 +93,7 @@ def bars_from_cells(
     fill: float | None = 0.0,
     require_price: bool = False,
     start_row: str | None = None,
+    strict: bool = True,
 ) -> DataFrame:
     """Bars straight from a cell table with a single shuffle.
 
@@ -100,7 +103,9 @@ def bars_from_cells(
     """
     keyed = with_trade_key(market_cells(cells, [PRICE, VOLUME], start_row=start_row))
     keyed = keyed.withColumn("bar_s", floor_bucket("epoch_s", width_s)).repartition("ric", "bar_s")
-    ticks = pivot_ticks(keyed, group_cols=["ric", "bar_s", "epoch_s"], fill=fill, require_price=require_price)
+    ticks = pivot_ticks(
+        keyed, group_cols=["ric", "bar_s", "epoch_s"], fill=fill, require_price=require_price, strict=strict
+    )
     return ticks.groupBy("ric", "bar_s").agg(*bar_measures())
 
 
