@@ -77,14 +77,17 @@ def distinct_citation_counts(edges: DataFrame) -> DataFrame:
     return pairs.groupBy("cited").agg(F.count(F.lit(1)).alias("n_citing"))
 
 
-def approx_distinct_citers(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_citers(edges: DataFrame, lg_k: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct citing keys per cited integer.
 
-    A fixed-size mergeable sketch per cited patent, combined map-side, so the
-    work per patent does not grow with its number of lines.
+    A DataSketches HLL sketch per cited patent, merged map-side, so the work
+    per patent does not grow with its number of lines. While a patent has few
+    citers the sketch keeps a list of hashed keys, which is exact in
+    practice; past that it switches to 2^lg_k registers (about 0.8% relative
+    error at the default).
     """
     return edges.groupBy(cited_int("value").alias("cited")).agg(
-        F.approx_count_distinct("key", rsd).cast("double").alias("est_citing")
+        F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).cast("double").alias("est_citing")
     )
 
 
