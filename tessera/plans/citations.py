@@ -326,3 +326,12 @@ def two_hop_citers(spark: SparkSession, tables: str) -> DataFrame:
     from tessera.operators.graph import two_hop_citers as two_hop
 
     return two_hop(_int_edges(spark, tables))
+
+
+def citation_link_prediction(spark: SparkSession, tables: str) -> DataFrame:
+    """Unlinked patent pairs two hops apart, scored by how likely one cites the other."""
+    from tessera.operators.graph import simple_edges
+    from tessera.operators.models import link_scores
+
+    scored, _ = link_scores(simple_edges(_int_edges(spark, tables)))
+    return scored

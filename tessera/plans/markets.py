@@ -163,3 +163,21 @@ def price_deltas_job(spark: SparkSession, cells: str, out: str, start_row: str =
     ticks = T.trade_ticks(read_cells(spark, cells), price_only=True, start_row=start_row)
     deltas = T.price_deltas(ticks, tz).select("row_key", java_double_string("delta").alias("delta"))
     write_kv_text(deltas, out, "row_key", "delta", mode="overwrite")
+
+
+# ---------------------------------------------------------------- models
+
+
+def next_bar_direction_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Every minute bar scored with the probability that the next bar closes higher."""
+    from tessera.operators.models import next_bar_direction
+
+    scored, _ = next_bar_direction(minute_bars(spark, tables))
+    return scored
+
+
+def instrument_return_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Instruments grouped by the intraday shape of their minute returns."""
+    from tessera.operators.models import cluster_instruments
+
+    return cluster_instruments(minute_bars(spark, tables))
