@@ -15,8 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.keys import is_well_formed_key, key_epoch_s, key_ric, utc_date
-from tessera.functions.numbers import decode_be_double, is_double_bytes, is_signed_int, strict_double
+from tessera.functions.keys import is_well_formed_key, row_key_parts, utc_date
+from tessera.functions.numbers import (
+    decode_be_double,
+    is_double_bytes,
+    is_signed_int,
+    lenient_int,
+    strict_double,
+    strict_int,
+)
 
 MARKET_FAMILY = "TsData"
 PRICE = "TRDPRC_1"
@@ -80,9 +87,24 @@ def drop_malformed_keys(cells: DataFrame) -> DataFrame:
 
 
 def with_trade_key(df: DataFrame, strict: bool = True) -> DataFrame:
-    """Drop malformed row keys and add ``ric`` and ``epoch_s`` parsed from the rest."""
-    return drop_malformed_keys(df).withColumn("ric", key_ric("row_key")).withColumn(
-        "epoch_s", key_epoch_s("row_key", strict=strict)
+    """Drop malformed row keys and add ``ric`` and ``epoch_s`` parsed from the rest.
+
+    The key is split once; the parts feed the shape test and both fields.
+    Both fields are declared non-nullable where parsing guarantees a value
+    (the code always exists for a two-part key; a strict time either parses
+    or fails the job), so joins on them infer no extra filters.
+    """
+    parts = df.withColumn("_parts", row_key_parts("row_key"))
+    time_text = F.get(F.col("_parts"), 1)
+    if strict:
+        time = F.coalesce(strict_int(time_text, "bigint", "trade time"), F.lit(0).cast("bigint"))
+    else:
+        time = lenient_int(time_text, "bigint")
+    return (
+        parts.filter(F.size("_parts") == 2)
+        .withColumn("ric", F.coalesce(F.get(F.col("_parts"), 0), F.lit("")))
+        .withColumn("epoch_s", time)
+        .drop("_parts")
     )
 
 
@@ -193,7 +215,7 @@ def late_writes_by_day(
 def cell_problem(family: str = MARKET_FAMILY) -> Column:
     """Why a cell row is unusable: 'bad_key', 'bad_value' or NULL when it is fine."""
     parts_ok = is_well_formed_key("row_key")
-    time_ok = is_signed_int(F.get(F.split(F.regexp_replace("row_key", r"\|+\z", ""), r"\|", -1), 1), "bigint")
+    time_ok = is_signed_int(F.get(row_key_parts("row_key"), 1), "bigint")
     return F.when(~(parts_ok & F.coalesce(time_ok, F.lit(False))), F.lit("bad_key")).when(
         (F.col("family") == family) & ~is_double_bytes("value"), F.lit("bad_value")
     )

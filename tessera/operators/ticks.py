@@ -109,50 +109,90 @@ def bars_from_cells(
     return ticks.groupBy("ric", "bar_s").agg(*bar_measures())
 
 
-def _sequenced(ticks: DataFrame, tz: str) -> DataFrame:
-    """Per tick: the previous price of its (ric, day) and whether it opens the day.
-
-    Ticks are clustered by (ric, day, minute). Inside a minute a window gives
-    the previous price. The first tick of a minute takes the last price of
-    the nearest earlier minute of the same day, from a table with one row per
-    (ric, day, minute); that join is keyed on the minute, so no key is hot.
+def _sequence(t: DataFrame, out_cols: list[str]) -> DataFrame:
+    """Previous price and session start for ticks clustered by (ric, day, minute).
+
+    Inside a minute a window gives the previous price. The first tick of a
+    minute takes the last price of the nearest earlier minute of the same
+    day, from a table with one row per (ric, day, minute), whose windows hold
+    at most one row per minute of a day. The join back is keyed on the
+    minute; with non-nullable keys no filters are inferred into either branch,
+    so both read the same clustered ticks, Spark reuses that one shuffle, and
+    a sort-merge join (when the minute table is too big to broadcast) keeps
+    the ticks where they are. Nullable keys fall back to null-safe equality.
     """
-    t = ticks.withColumn("day", local_date("epoch_s", tz)).withColumn("minute", floor_bucket("epoch_s", 60))
-    t = t.repartition("ric", "day", "minute")
     w = Window.partitionBy("ric", "day", "minute").orderBy(*TICK_ORDER)
     inner = t.withColumn("_prev", F.lag("price").over(w)).withColumn("_first", F.row_number().over(w) == 1)
     minutes = t.groupBy("ric", "day", "minute").agg(F.max_by("price", _order()).alias("_last"))
     wm = Window.partitionBy("ric", "day").orderBy("minute")
     minutes = minutes.select(
-        "ric",
-        "day",
-        "minute",
+        F.col("ric").alias("_ric"),
+        F.col("day").alias("_day"),
+        F.col("minute").alias("_minute"),
         F.lag("_last").over(wm).alias("_prev_minute_last"),
         F.lag("minute").over(wm).isNull().alias("_day_first_minute"),
     )
-    joined = inner.join(minutes, ["ric", "day", "minute"], "inner")
+    nullable = any(f.nullable for f in t.schema.fields if f.name in ("ric", "day", "minute"))
+    pairs = [(inner[c], minutes[f"_{c}"]) for c in ("ric", "day", "minute")]
+    on = [a.eqNullSafe(b) if nullable else a == b for a, b in pairs]
+    joined = inner.join(minutes, on, "inner")
     return joined.select(
-        *[c for c in ticks.columns],
+        *out_cols,
         "day",
         F.when(F.col("_first"), F.col("_prev_minute_last")).otherwise(F.col("_prev")).alias("prev_price"),
         (F.col("_first") & F.col("_day_first_minute")).alias("is_session_start"),
     )
 
 
+def _sequenced(ticks: DataFrame, tz: str) -> DataFrame:
+    """Per tick of a tick table: the previous price of its (ric, day) and whether it opens the day."""
+    t = ticks.withColumn("day", local_date("epoch_s", tz)).withColumn("minute", floor_bucket("epoch_s", 60))
+    return _sequence(t.repartition("ric", "day", "minute"), list(ticks.columns))
+
+
+def sequenced_prices(
+    cells: DataFrame, tz: str = "UTC", start_row: str | None = None, strict: bool = True
+) -> DataFrame:
+    """Price ticks straight from a cell table, with previous price and session start.
+
+    Only the price column is scanned. Cells are clustered once by (ric, day,
+    minute); resolving versions, pivoting and the in-minute window reuse that
+    clustering and the sort order of the pivot.
+    """
+    keyed = with_trade_key(market_cells(cells, [PRICE], start_row=start_row))
+    day, minute = local_date("epoch_s", tz), floor_bucket("epoch_s", 60)
+    if strict:
+        # The time always parses here, so the derived keys are never NULL; saying
+        # so keeps joins on them free of inferred filters.
+        day, minute = F.coalesce(day, F.date_from_unix_date(F.lit(0))), F.coalesce(minute, F.lit(0).cast("bigint"))
+    keyed = keyed.withColumn("day", day).withColumn("minute", minute)
+    t = pivot_ticks(
+        keyed.repartition("ric", "day", "minute"),
+        group_cols=["ric", "day", "minute", "epoch_s"],
+        volume=None,
+        strict=strict,
+    )
+    return _sequence(t, ["row_key", "ric", "epoch_s", "price"])
+
+
 def session_starts(ticks: DataFrame, tz: str = "UTC") -> DataFrame:
     """Every tick with ``is_session_start``: true for the first tick of its ric and day in ``tz``."""
     return _sequenced(ticks, tz).select("row_key", "ric", "epoch_s", "is_session_start")
 
 
+def deltas_of(seq: DataFrame) -> DataFrame:
+    """Deltas from sequenced ticks: every tick but a day's first, price minus previous price."""
+    return seq.filter(~F.col("is_session_start")).select(
+        "row_key", "ric", "epoch_s", (F.col("price") - F.col("prev_price")).alias("delta")
+    )
+
+
 def price_deltas(ticks: DataFrame, tz: str = "UTC") -> DataFrame:
     """Price minus the previous price of the same ric and day; a day's first tick emits nothing.
 
     Zero deltas are kept and NaN propagates.
     """
-    seq = _sequenced(ticks, tz)
-    return seq.filter(~F.col("is_session_start")).select(
-        "row_key", "ric", "epoch_s", (F.col("price") - F.col("prev_price")).alias("delta")
-    )
+    return deltas_of(_sequenced(ticks, tz))
 
 
 def bar_close_changes(bars: DataFrame) -> DataFrame:

@@ -88,22 +88,21 @@ def priced_minute_bars(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def session_starts(spark: SparkSession, tables: str) -> DataFrame:
-    return T.session_starts(T.trade_ticks(_cells(spark, tables), price_only=True))
+    seq = T.sequenced_prices(_cells(spark, tables), "UTC")
+    return seq.select("row_key", "ric", "epoch_s", "is_session_start")
 
 
 def price_deltas(spark: SparkSession, tables: str) -> DataFrame:
     """Deltas from start row 'MSFT' in UTC days, price column only."""
-    ticks = T.trade_ticks(_cells(spark, tables), price_only=True, start_row=START_ROW)
-    return T.price_deltas(ticks, "UTC")
+    return T.deltas_of(T.sequenced_prices(_cells(spark, tables), "UTC", start_row=START_ROW))
 
 
 def all_price_deltas(spark: SparkSession, tables: str) -> DataFrame:
-    return T.price_deltas(T.trade_ticks(_cells(spark, tables), price_only=True), "UTC")
+    return T.deltas_of(T.sequenced_prices(_cells(spark, tables), "UTC"))
 
 
 def new_york_price_deltas(spark: SparkSession, tables: str) -> DataFrame:
-    ticks = T.trade_ticks(_cells(spark, tables), price_only=True, start_row=START_ROW)
-    return T.price_deltas(ticks, "America/New_York")
+    return T.deltas_of(T.sequenced_prices(_cells(spark, tables), "America/New_York", start_row=START_ROW))
 
 
 def bar_close_changes(spark: SparkSession, tables: str) -> DataFrame:
@@ -160,8 +159,8 @@ def price_deltas_job(spark: SparkSession, cells: str, out: str, start_row: str =
 
     Replaces any earlier output. Any failing stage raises.
     """
-    ticks = T.trade_ticks(read_cells(spark, cells), price_only=True, start_row=start_row)
-    deltas = T.price_deltas(ticks, tz).select("row_key", java_double_string("delta").alias("delta"))
+    seq = T.sequenced_prices(read_cells(spark, cells), tz, start_row=start_row)
+    deltas = T.deltas_of(seq).select("row_key", java_double_string("delta").alias("delta"))
     write_kv_text(deltas, out, "row_key", "delta", mode="overwrite")
 
 
