@@ -2,9 +2,9 @@
 
 Nodes are integers; edges come from citation lines with both ends parsed as
 64-bit integers. Each iteration is a join of the edge table with the current
-node values followed by a grouped aggregate, and every iteration's result is
-written to the shared checkpoint folder, so lineage stays short and a lost
-executor only recomputes the last step.
+node values followed by a grouped aggregate. Iteration results are written
+to the shared checkpoint folder (every step or every few steps), so lineage
+stays short and a lost executor only recomputes a bounded number of steps.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ def simple_edges(int_edges: DataFrame) -> DataFrame:
     return int_edges.filter(F.col("src") != F.col("dst")).distinct()
 
 
-def pagerank(int_edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 500) -> DataFrame:
+def pagerank(
+    int_edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 500, checkpoint_every: int = 4
+) -> DataFrame:
     """PageRank with dangling mass spread evenly; ranks sum to 1.
 
     Writing the fixed point as r = c * s with s = 1 + d * A s, where A moves
@@ -42,29 +44,30 @@ def pagerank(int_edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, ma
     from the local propagation. s is iterated until no node moves by more than
     ``tol`` relative; on an acyclic citation graph that happens after as many
     steps as its longest path. The ranks are s divided by its total.
+
+    Each step keeps the previous value beside the new one, so the change is
+    measured on the step's own cached result; every ``checkpoint_every``
+    steps the values are written to the shared checkpoint folder, which
+    bounds what a lost executor forces Spark to recompute.
     """
-    nodes = graph_nodes(int_edges).checkpoint()
     e = simple_edges(int_edges)
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     weighted = e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("w")).checkpoint()
-    s = nodes.select("node", F.lit(1.0).alias("s"))
-    for _ in range(max_iter):
+    s = graph_nodes(int_edges).select("node", F.lit(1.0).alias("s")).checkpoint()
+    for step in range(1, max_iter + 1):
         flow = (
             weighted.join(s.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("w") * F.col("s")).alias("_in"))
         )
-        nxt = (
-            nodes.join(flow, "node", "left")
-            .select("node", (F.lit(1.0) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("s"))
-            .checkpoint()
-        )
-        moved = (
-            nxt.join(s.withColumnRenamed("s", "_old"), "node")
-            .select(F.max(F.abs(F.col("s") - F.col("_old")) / F.col("s")).alias("m"))
-            .first()["m"]
+        new_s = F.lit(1.0) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
+        nxt = s.join(flow, "node", "left").select(
+            "node", new_s.alias("s"), (F.abs(new_s - F.col("s")) / new_s).alias("_moved")
         )
-        s = nxt
+        nxt = nxt.checkpoint() if step % checkpoint_every == 0 else nxt.persist()
+        moved = nxt.agg(F.max("_moved")).first()[0]
+        s.unpersist()
+        s = nxt.drop("_moved")
         if moved is None or moved <= tol:
             break
     total = s.select(F.sum("s")).scalar()
