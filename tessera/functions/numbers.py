@@ -37,6 +37,16 @@ def strict_int(text: Column | str, type_name: str = "int", what: str = "value")
     )
 
 
+def check(condition: Column, message: Column | str) -> Column:
+    """A filter condition that is true when ``condition`` holds and fails the job otherwise.
+
+    Used as a filter, the check runs whichever columns a later step keeps;
+    a failing check inside a projection could be pruned away.
+    """
+    msg = F.lit(message) if isinstance(message, str) else message
+    return F.when(condition, F.lit(True)).otherwise(F.raise_error(msg))
+
+
 def lenient_int(text: Column | str, type_name: str = "int") -> Column:
     """Parse like :func:`strict_int` but give NULL instead of failing."""
     t = _col(text)

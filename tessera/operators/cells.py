@@ -16,14 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import is_well_formed_key, row_key_parts, utc_date
-from tessera.functions.numbers import (
-    decode_be_double,
-    is_double_bytes,
-    is_signed_int,
-    lenient_int,
-    strict_double,
-    strict_int,
-)
+from tessera.functions.numbers import check, decode_be_double, is_double_bytes, is_signed_int, lenient_int
 
 MARKET_FAMILY = "TsData"
 PRICE = "TRDPRC_1"
@@ -94,15 +87,16 @@ def with_trade_key(df: DataFrame, strict: bool = True) -> DataFrame:
     (the code always exists for a two-part key; a strict time either parses
     or fails the job), so joins on them infer no extra filters.
     """
-    parts = df.withColumn("_parts", row_key_parts("row_key"))
+    parts = df.withColumn("_parts", row_key_parts("row_key")).filter(F.size("_parts") == 2)
     time_text = F.get(F.col("_parts"), 1)
     if strict:
-        time = F.coalesce(strict_int(time_text, "bigint", "trade time"), F.lit(0).cast("bigint"))
+        bad = F.concat(F.lit("not a bigint trade time in row key: "), F.col("row_key"))
+        parts = parts.filter(check(is_signed_int(time_text, "bigint"), bad))
+        time = F.coalesce(time_text.try_cast("bigint"), F.lit(0).cast("bigint"))
     else:
         time = lenient_int(time_text, "bigint")
     return (
-        parts.filter(F.size("_parts") == 2)
-        .withColumn("ric", F.coalesce(F.get(F.col("_parts"), 0), F.lit("")))
+        parts.withColumn("ric", F.coalesce(F.get(F.col("_parts"), 0), F.lit("")))
         .withColumn("epoch_s", time)
         .drop("_parts")
     )
@@ -146,12 +140,16 @@ def pivot_ticks(
     grouped = cells.groupBy(*group_cols, "row_key").agg(*aggs)
     if require_price:
         grouped = grouped.filter(F.col("_p").isNotNull())
-    if not strict:
-        for c in ["_p", "_v"] if volume is not None else ["_p"]:
-            grouped = grouped.filter(F.col(c).isNull() | is_double_bytes(F.col(f"{c}.value")))
+    for c, what in [("_p", "price"), ("_v", "volume")] if volume is not None else [("_p", "price")]:
+        usable = F.col(c).isNull() | is_double_bytes(F.col(f"{c}.value"))
+        if strict:
+            bad = F.concat(F.lit(f"undecodable {what} cell in row key "), F.col("row_key"))
+            grouped = grouped.filter(check(usable, bad))
+        else:
+            grouped = grouped.filter(usable)
 
     def settle(c: str, what: str) -> Column:
-        decoded = F.when(F.col(c).isNotNull(), strict_double(F.col(f"{c}.value"), what))
+        decoded = decode_be_double(F.col(f"{c}.value"))
         return F.coalesce(decoded, F.lit(fill).cast("double")) if fill is not None else decoded
 
     cols = [*group_cols, "row_key", settle("_p", "price").alias("price")]

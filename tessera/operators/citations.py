@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import cut_at_first
-from tessera.functions.numbers import is_signed_int, strict_int
+from tessera.functions.numbers import check, is_signed_int, strict_int
 
 HEADER_MARKER = "CITING"
 
@@ -44,9 +44,15 @@ def cited_int(value: Column | str = "value", type_name: str = "int") -> Column:
 
 
 def cast_values_to_int(edges: DataFrame) -> DataFrame:
-    """Replace ``value`` by ``cited``, its strict 32-bit integer reading."""
+    """Replace ``value`` by ``cited``, its strict 32-bit integer reading.
+
+    The check is a filter, so bad text fails the job even when a later step
+    does not read ``cited``.
+    """
     others = [c for c in edges.columns if c != "value"]
-    return edges.select(*others, cited_int("value").alias("cited"))
+    bad = F.concat(F.lit("not a int cited number: '"), F.col("value"), F.lit("'"))
+    checked = edges.filter(check(is_signed_int("value", "int"), bad))
+    return checked.select(*others, F.col("value").try_cast("int").alias("cited"))
 
 
 def citation_counts(edges: DataFrame) -> DataFrame:

@@ -246,3 +246,18 @@ def test_save_modes(spark):
     with pytest.raises(AnalysisException):
         df.write.mode("errorifexists").parquet(path)
     assert [r.x for r in spark.read.parquet(path).collect()] == [2]
+
+
+def test_failures_survive_column_pruning(spark):
+    bad_cell = spark.createDataFrame([("A|1", "TsData", "TRDPRC_1", 5, None)], CELL_SCHEMA)
+    with pytest.raises(Exception, match="undecodable"):
+        T.bars_from_cells(bad_cell, 60).count()
+    seq = T.sequenced_prices(bad_cell, "UTC")
+    with pytest.raises(Exception, match="undecodable"):
+        seq.select("row_key", "is_session_start").count()
+    bad_time = spark.createDataFrame([("A|1x", "TsData", "TRDPRC_1", 5, be(1.0))], CELL_SCHEMA)
+    with pytest.raises(Exception, match="trade time"):
+        C.split_row_keys(bad_time).select("row_key").count()
+    bad_cited = X.drop_header_rows(edges(spark, ["101,7", "102,x"]))
+    with pytest.raises(Exception, match="cited number"):
+        X.cast_values_to_int(bad_cited).select("key").count()
