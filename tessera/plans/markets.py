@@ -14,8 +14,8 @@ from tessera.functions.numbers import java_double_string
 from tessera.operators import cells as C
 from tessera.operators import ticks as T
 from tessera.sources.cells import read_cells
-from tessera.sources.text import read_kv_lines, write_bars_text, write_kv_text
-from tessera.sources.store import scratch_path
+from tessera.sources.store import publish_text, scratch_path
+from tessera.sources.text import bar_lines, kv_lines, read_kv_lines, write_bars_text
 
 START_ROW = "MSFT"
 
@@ -145,23 +145,28 @@ def sink_bars_text(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- whole jobs
 
 
-def minute_bars_job(spark: SparkSession, cells: str, out: str, width_s: int = 60, sep: str = "\t") -> None:
+def minute_bars_job(spark: SparkSession, cells: str, out: str, width_s: int = 60, sep: str = "\t") -> str:
     """Cell table in, 'ric|bar_s<TAB>open,high,low,close,volume,n_ticks' lines out.
 
-    Reads only the price and volume columns with a declared schema and
-    replaces any earlier output. Any failing stage raises.
+    Reads only the price and volume columns with a declared schema. The
+    lines become the newest committed version under ``out``, replacing
+    earlier output for readers (see :func:`tessera.sources.store.current_text_path`)
+    without deleting it. Any failing stage raises. Returns the folder written.
     """
-    write_bars_text(T.bars_from_cells(read_cells(spark, cells), width_s), out, sep=sep, mode="overwrite")
+    bars = T.bars_from_cells(read_cells(spark, cells), width_s)
+    return publish_text(spark, bar_lines(bars, sep), out)
 
 
-def price_deltas_job(spark: SparkSession, cells: str, out: str, start_row: str = START_ROW, tz: str = "UTC") -> None:
+def price_deltas_job(spark: SparkSession, cells: str, out: str, start_row: str = START_ROW, tz: str = "UTC") -> str:
     """Cell table in, 'row_key<TAB>delta' lines out, from ``start_row``, price column only.
 
-    Replaces any earlier output. Any failing stage raises.
+    The lines become the newest committed version under ``out``, replacing
+    earlier output for readers without deleting it. Any failing stage raises.
+    Returns the folder written.
     """
     seq = T.sequenced_prices(read_cells(spark, cells), tz, start_row=start_row)
     deltas = T.deltas_of(seq).select("row_key", java_double_string("delta").alias("delta"))
-    write_kv_text(deltas, out, "row_key", "delta", mode="overwrite")
+    return publish_text(spark, kv_lines(deltas, "row_key", "delta"), out)
 
 
 # ---------------------------------------------------------------- models

@@ -7,9 +7,11 @@ machine-local temporary folder.
 A stored table is a folder of numbered versions (``v=00000001`` ...), each
 holding one or more named tables. A version counts once its ``_COMMITTED``
 marker exists, which is created after every table of the version is fully
-written, and readers take the newest committed version. Replacing a table therefore never exposes a mix of old
+written, and readers take the newest committed version. Replacing a table
+therefore never exposes a mix of old
 and new files, and a writer that stops half way leaves an uncommitted folder
-that readers ignore and the next run writes over.
+that readers ignore. Nothing is deleted or overwritten: every write goes to a
+folder no earlier run used, and old versions stay until an operator prunes them.
 """
 
 from __future__ import annotations
@@ -85,23 +87,51 @@ def read_table(spark: SparkSession, root: str, name: str = "data", schema: str |
     return reader.parquet(f"{version_path(root, number)}/{name}")
 
 
+def _next_version(spark: SparkSession, root: str) -> int:
+    """A version number no folder under ``root`` uses yet, committed or not."""
+    return max((n for n, _ in _versions(spark, root)), default=0) + 1
+
+
+def _commit(spark: SparkSession, folder: str) -> None:
+    fs, p = _fs(spark, f"{folder}/{_COMMIT_MARKER}")
+    fs.create(p, False).close()
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> int:
     """Write ``tables`` together as the next version at ``root`` and return its number.
 
-    Each table is written by its own Spark job; the version becomes visible
-    only when the commit marker is created after the last of them. A run that
-    stops earlier leaves an uncommitted folder, which the next run replaces.
+    Each table is written by its own Spark job into a folder no earlier run
+    used; the version becomes visible only when the commit marker is created
+    after the last of them. A run that stops earlier leaves an uncommitted
+    folder that readers skip; nothing is ever deleted or overwritten.
     """
-    versions = _versions(spark, root)
-    number = max((n for n, ok in versions if ok), default=0) + 1
+    number = _next_version(spark, root)
     base = version_path(root, number)
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
-    fs, p = _fs(spark, f"{base}/{_COMMIT_MARKER}")
-    fs.create(p, True).close()
+        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+    _commit(spark, base)
     return number
 
 
 def publish_table(spark: SparkSession, df: DataFrame, root: str, name: str = "data") -> int:
     """Write one table as the next version at ``root``; see :func:`publish_tables`."""
     return publish_tables(spark, {name: df}, root)
+
+
+def publish_text(spark: SparkSession, lines: DataFrame, root: str) -> str:
+    """Write a one-column DataFrame of text lines as the next committed version at ``root``.
+
+    This is how a job replaces earlier text output without deleting it:
+    readers take :func:`current_text_path`. Returns the folder written.
+    """
+    number = _next_version(spark, root)
+    base = version_path(root, number)
+    lines.write.mode("errorifexists").text(f"{base}/text")
+    _commit(spark, base)
+    return f"{base}/text"
+
+
+def current_text_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest committed text output under ``root``."""
+    number = current_version(spark, root)
+    return None if number is None else f"{version_path(root, number)}/text"

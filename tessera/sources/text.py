@@ -59,12 +59,19 @@ def bar_line_key() -> Column:
     return F.concat(F.coalesce(F.col("ric"), F.lit("")), F.lit("|"), F.col("bar_s").cast("string"))
 
 
-def write_bars_text(bars: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite") -> None:
-    """Export bars as 'ric|bar_s<sep>open,high,low,close,volume,n_ticks' lines.
+def bar_lines(bars: DataFrame, sep: str = "\t") -> DataFrame:
+    """Bars as 'ric|bar_s<sep>open,high,low,close,volume,n_ticks' text lines."""
+    return bars.select(F.concat(bar_line_key(), F.lit(sep), bar_line_value()).alias("value"))
 
-    Replaces earlier output by default, as the bar job does.
-    """
-    bars.select(F.concat(bar_line_key(), F.lit(sep), bar_line_value()).alias("value")).write.mode(mode).text(path)
+
+def kv_lines(df: DataFrame, key: str = "key", value: str = "value", sep: str = "\t") -> DataFrame:
+    """Records as 'key<sep>value' text lines."""
+    return df.select(kv_line(key, value, sep).alias("value"))
+
+
+def write_bars_text(bars: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
+    """Export bars as 'ric|bar_s<sep>open,high,low,close,volume,n_ticks' lines to ``path``."""
+    bar_lines(bars, sep).write.mode(mode).text(path)
 
 
 def read_kv_lines(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:

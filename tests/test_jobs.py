@@ -13,7 +13,7 @@ import sys
 import pytest
 
 from tessera.__main__ import run
-from tessera.sources.store import read_table, scratch_path
+from tessera.sources.store import current_text_path, read_table, scratch_path
 
 from test_golden import CITATION_LINES, tick_cells
 
@@ -81,8 +81,10 @@ def test_minute_bars_job_writes_exact_text_and_replaces(spark):
     tick_cells(spark).write.parquet(cells)
     out = local(scratch_path(spark, "bars"))
     run(["minute-bars", out, "--cells", cells], spark)
+    first = current_text_path(spark, out)
     run(["minute-bars", out, "--cells", cells], spark)
-    assert sorted(read_lines(out)) == [
+    assert current_text_path(spark, out) != first
+    assert sorted(read_lines(current_text_path(spark, out))) == [
         "AAPL|1357137000\t550.0,551.0,550.0,551.0,30.0,2",
         "MSFT|1357137000\t27.5,28.0,27.0,27.25,350.0,4",
         "MSFT|1357137060\t27.75,27.75,27.75,27.75,10.0,1",
@@ -97,7 +99,7 @@ def test_price_deltas_job_text(spark):
     tick_cells(spark).write.parquet(cells)
     out = local(scratch_path(spark, "deltas"))
     run(["price-deltas", out, "--cells", cells], spark)
-    assert sorted(read_lines(out)) == sorted(
+    assert sorted(read_lines(current_text_path(spark, out))) == sorted(
         ["MSFT|1357137020\t0.5", "MSFT|1357137040\t-1.0", "MSFT|1357137059\t0.25",
          "MSFT|1357137060\t0.5", "MSFT|1357223401\t0.5", "ORCL|1357137030\t0.25"]
     )
