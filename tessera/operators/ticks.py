@@ -66,8 +66,15 @@ def _nan_aware(agg, price: Column) -> Column:
     return F.coalesce(agg(F.when(~F.isnan(price), price)), agg(price))
 
 
-def bar_measures(price: str = "price", volume: str = "volume") -> list[Column]:
+def bar_measures(price: str = "price", volume: str = "volume", vwap: bool = False) -> list[Column]:
+    """Open, high, low, close, volume and trade count; with ``vwap`` also the
+    volume-weighted average price (NULL when the bar's volume is zero)."""
     p = F.col(price)
+    extra = []
+    if vwap:
+        v = F.col(volume)
+        total = F.sum(v)
+        extra.append((F.sum(p * v) / F.when(total != 0, total)).alias("vwap"))
     return [
         F.min_by(p, _order()).alias("open"),
         _nan_aware(F.max, p).alias("high"),
@@ -75,6 +82,7 @@ def bar_measures(price: str = "price", volume: str = "volume") -> list[Column]:
         F.max_by(p, _order()).alias("close"),
         F.sum(volume).cast("double").alias("volume"),
         F.count(F.lit(1)).alias("n_ticks"),
+        *extra,
     ]
 
 
@@ -94,6 +102,7 @@ def bars_from_cells(
     require_price: bool = False,
     start_row: str | None = None,
     strict: bool = True,
+    vwap: bool = False,
 ) -> DataFrame:
     """Bars straight from a cell table with a single shuffle.
 
@@ -106,7 +115,36 @@ def bars_from_cells(
     ticks = pivot_ticks(
         keyed, group_cols=["ric", "bar_s", "epoch_s"], fill=fill, require_price=require_price, strict=strict
     )
-    return ticks.groupBy("ric", "bar_s").agg(*bar_measures())
+    return ticks.groupBy("ric", "bar_s").agg(*bar_measures(vwap=vwap))
+
+
+BID = "BID"
+ASK = "ASK"
+
+
+def quote_spreads(cells: DataFrame, width_s: int = 60, strict: bool = True) -> DataFrame:
+    """Bid/ask spread per instrument and bucket from the quote cells.
+
+    A quote is a row key whose newest BID and ASK cells both exist. Per (ric,
+    bar_s): number of quotes, mean, least and greatest spread (ask - bid),
+    and the mid price of the last quote by (epoch_s, row_key). Cells are
+    clustered once by (ric, bar_s), as for bars.
+    """
+    keyed = with_trade_key(market_cells(cells, [BID, ASK]))
+    keyed = keyed.withColumn("bar_s", floor_bucket("epoch_s", width_s)).repartition("ric", "bar_s")
+    quotes = pivot_ticks(
+        keyed, group_cols=["ric", "bar_s", "epoch_s"], price=BID, volume=ASK, fill=None, strict=strict
+    )
+    quotes = quotes.filter(F.col("price").isNotNull() & F.col("volume").isNotNull())
+    spread = F.col("volume") - F.col("price")
+    mid = (F.col("volume") + F.col("price")) / 2
+    return quotes.groupBy("ric", "bar_s").agg(
+        F.count(F.lit(1)).alias("n_quotes"),
+        F.avg(spread).alias("mean_spread"),
+        _nan_aware(F.min, spread).alias("min_spread"),
+        _nan_aware(F.max, spread).alias("max_spread"),
+        F.max_by(mid, _order()).alias("last_mid"),
+    )
 
 
 def _sequence(t: DataFrame, out_cols: list[str]) -> DataFrame:
@@ -233,11 +271,13 @@ def instrument_summary(ticks: DataFrame) -> DataFrame:
     )
 
 
-def approx_price_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_price_quantiles(ticks: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median and 95th percentile price per ric and UTC day.
 
     NaN prices are left out. ``percentile_approx`` keeps a mergeable sketch,
-    so a busy instrument's day is summarised map-side before any shuffle.
+    so a busy instrument's day is summarised map-side before any shuffle. Its
+    rank error is at most n / ``accuracy``, and a group smaller than the
+    sketch's buffer is answered exactly.
     """
     priced = ticks.filter(~F.isnan("price"))
     q = F.percentile_approx("price", [0.5, 0.95], accuracy)

@@ -87,6 +87,16 @@ def priced_minute_bars(spark: SparkSession, tables: str) -> DataFrame:
     return T.bars_from_cells(_cells(spark, tables), 60, fill=None, require_price=True)
 
 
+def vwap_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """Minute bars with their volume-weighted average price."""
+    return T.bars_from_cells(_cells(spark, tables), 60, vwap=True)
+
+
+def quote_spreads(spark: SparkSession, tables: str) -> DataFrame:
+    """Bid/ask spreads and last mid price per instrument and minute."""
+    return T.quote_spreads(_cells(spark, tables), 60)
+
+
 def session_starts(spark: SparkSession, tables: str) -> DataFrame:
     seq = T.sequenced_prices(_cells(spark, tables), "UTC")
     return seq.select("row_key", "ric", "epoch_s", "is_session_start")

@@ -81,6 +81,34 @@ FROM ticks GROUP BY 1, 2"""
 
 
 MINUTE_BARS_SQL = _bars(60)
+
+VWAP_BARS_SQL = _ticks(_PV) + """
+SELECT ric, epoch_s - (((epoch_s % 60) + 60) % 60) AS bar_s,
+       arg_min(price, struct_pack(e := epoch_s, k := row_key)) AS "open",
+       coalesce(max(price) FILTER (WHERE NOT isnan(price)), max(price)) AS high,
+       coalesce(min(price) FILTER (WHERE NOT isnan(price)), min(price)) AS low,
+       arg_max(price, struct_pack(e := epoch_s, k := row_key)) AS "close",
+       sum(volume) AS volume, count(*) AS n_ticks,
+       sum(price * volume) / nullif(sum(volume), 0) AS vwap
+FROM ticks GROUP BY 1, 2"""
+
+QUOTE_SPREADS_SQL = (
+    "WITH "
+    + _TICK_CELLS.format(qualifiers="'BID', 'ASK'", start_row="", source=_STORED)
+    + """,
+q AS (
+  SELECT row_key, ric, epoch_s, max(num) FILTER (WHERE qualifier = 'BID') AS bid,
+         max(num) FILTER (WHERE qualifier = 'ASK') AS ask
+  FROM dec GROUP BY row_key, ric, epoch_s
+  HAVING count(*) FILTER (WHERE qualifier = 'BID') > 0 AND count(*) FILTER (WHERE qualifier = 'ASK') > 0
+)
+SELECT ric, epoch_s - (((epoch_s % 60) + 60) % 60) AS bar_s, count(*) AS n_quotes,
+       avg(ask - bid) AS mean_spread,
+       coalesce(min(ask - bid) FILTER (WHERE NOT isnan(ask - bid)), min(ask - bid)) AS min_spread,
+       coalesce(max(ask - bid) FILTER (WHERE NOT isnan(ask - bid)), max(ask - bid)) AS max_spread,
+       arg_max((ask + bid) / 2, struct_pack(e := epoch_s, k := row_key)) AS last_mid
+FROM q GROUP BY 1, 2"""
+)
 HOUR_BARS_SQL = _bars(3600)
 DAY_BARS_SQL = _bars(86400)
 START_ROW_MINUTE_BARS_SQL = _bars(60, _FROM_MSFT)

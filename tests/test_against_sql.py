@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as DuckDB running that SQL."""
+"""Every query that SQL can state gives the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from conftest import assert_same_rows, duck_rows
 
 CASES = [
     (markets.minute_bars, markets_sql.MINUTE_BARS_SQL),
+    (markets.vwap_bars, markets_sql.VWAP_BARS_SQL),
+    (markets.quote_spreads, markets_sql.QUOTE_SPREADS_SQL),
     (markets.hour_bars, markets_sql.HOUR_BARS_SQL),
     (markets.day_bars, markets_sql.DAY_BARS_SQL),
     (markets.start_row_minute_bars, markets_sql.START_ROW_MINUTE_BARS_SQL),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from tessera.plans import citations, markets
 
 from conftest import duck_rows
@@ -32,7 +34,9 @@ def test_heavy_cited_bounds(spark, sf001):
     assert all(abs(got[c] - counts[c]) <= 0.0001 * total for c in got)
 
 
-def test_price_quantiles_positions(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_price_quantiles_positions(spark, data_root, scale):
+    sf001 = f"{data_root}/{scale}"
     prices = {}
     rows = duck_rows(
         sf001,
