@@ -19,6 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tessera.plans import citations, maintenance, markets
+from tessera.sources.text import read_lines_table
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -67,6 +68,16 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("source")
     s.add_argument("clean")
     s.add_argument("quarantine")
+
+    s = sub.add_parser("validate-citation-lines", help="split a lines table into typed edges and quarantined lines")
+    s.add_argument("lines", help="Parquet table of (file, byte_offset, line)")
+    s.add_argument("edges")
+    s.add_argument("quarantine")
+
+    s = sub.add_parser("incremental-citation-counts", help="fold a batch of citation files into stored counts")
+    s.add_argument("lines", help="Parquet table of (file, byte_offset, line)")
+    s.add_argument("state")
+    s.add_argument("files", nargs="+", help="file names of this batch")
     return p
 
 
@@ -100,6 +111,14 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
         report = maintenance.validate_cells_job(spark, args.source, args.clean, args.quarantine)
         for row in report.orderBy("reason").collect():
             print(f"{row.reason}\t{row.n_rows}")
+    elif job == "validate-citation-lines":
+        lines = read_lines_table(spark, args.lines)
+        report = maintenance.validate_citation_lines_job(spark, lines, args.edges, args.quarantine)
+        for row in report.orderBy("reason").collect():
+            print(f"{row.reason}\t{row.n_rows}")
+    elif job == "incremental-citation-counts":
+        lines = read_lines_table(spark, args.lines)
+        maintenance.incremental_citation_counts_job(spark, lines, args.files, args.state)
 
 
 def main() -> None:
