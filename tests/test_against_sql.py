@@ -63,3 +63,23 @@ CASES = [
 @pytest.mark.parametrize("query, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), duck_rows(sf001, sql))
+
+
+ZONE_SENSITIVE = [
+    (markets.new_york_price_deltas, markets_sql.NEW_YORK_PRICE_DELTAS_SQL),
+    (markets.session_starts, markets_sql.SESSION_STARTS_SQL),
+    (markets.late_writes_by_day, markets_sql.LATE_WRITES_BY_DAY_SQL),
+    (markets.day_bars, markets_sql.DAY_BARS_SQL),
+    (markets.bar_close_changes, markets_sql.BAR_CLOSE_CHANGES_SQL),
+]
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Kolkata"])
+def test_results_do_not_depend_on_the_session_zone(spark, sf001, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for query, sql in ZONE_SENSITIVE:
+            assert_same_rows(query(spark, sf001), duck_rows(sf001, sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
