@@ -68,3 +68,17 @@ SELECT key, n, row_number() OVER (ORDER BY n DESC, key DESC) AS pos FROM (
 
 COUNT_LINES_SQL = "SELECT line FROM count_lines"
 CITE_LINES_SQL = "SELECT line FROM cite_lines"
+
+SEQUENCE_PAIRS_SQL = _WITH + "\nSELECT key, value FROM edges"
+
+TWO_HOP_CITERS_SQL = _WITH + """,
+e AS (SELECT DISTINCT CAST(key AS BIGINT) AS src, CAST(value AS BIGINT) AS dst FROM cites),
+s AS (SELECT * FROM e WHERE src <> dst),
+reach AS (
+  SELECT src AS w, dst AS v FROM s
+  UNION
+  SELECT a.src AS w, b.dst AS v FROM s a JOIN s b ON a.dst = b.src WHERE a.src <> b.dst
+)
+SELECT d.node, d.n_direct, r.n_two_hop
+FROM (SELECT dst AS node, count(*) AS n_direct FROM s GROUP BY dst) d
+JOIN (SELECT v AS node, count(*) AS n_two_hop FROM reach GROUP BY v) r USING (node)"""

@@ -267,3 +267,19 @@ SELECT row_key, family, qualifier, version, value, reason FROM (
   END AS reason
   FROM (SELECT *, string_split(regexp_replace(row_key, '\|+$', ''), '|') AS parts FROM tas_cells))
 WHERE reason IS NOT NULL"""
+
+BAR_COUNT_SQL = f"SELECT count(*) AS n_rows FROM ({MINUTE_BARS_SQL})"
+
+DECODED_CELLS_SQL = """
+WITH bits AS (
+  SELECT row_key, qualifier, version, value, ('0x' || hex(value))::UBIGINT AS u FROM tas_cells WHERE family = 'TsData'
+)
+SELECT row_key, qualifier, version,
+  CASE WHEN value IS NULL OR octet_length(value) <> 8 THEN NULL ELSE
+    (CASE WHEN u >= 9223372036854775808 THEN -1.0 ELSE 1.0 END) *
+    (CASE WHEN ((u >> 52) & 2047) = 0 THEN (u & 4503599627370495)::DOUBLE * pow(2.0, -1074)
+          WHEN ((u >> 52) & 2047) = 2047 THEN
+            (CASE WHEN (u & 4503599627370495) = 0 THEN 'inf'::DOUBLE ELSE 'nan'::DOUBLE END)
+          ELSE ((u & 4503599627370495) + 4503599627370496)::DOUBLE * pow(2.0, ((u >> 52) & 2047)::INT - 1075)
+     END) END AS num
+FROM bits"""

@@ -30,6 +30,9 @@ CASES = [
     (markets.split_row_keys, markets_sql.SPLIT_ROW_KEYS_SQL),
     (markets.late_writes_by_day, markets_sql.LATE_WRITES_BY_DAY_SQL),
     (markets.corrected_trades, markets_sql.CORRECTED_TRADES_SQL),
+    (markets.sink_null, markets_sql.BAR_COUNT_SQL),
+    (markets.decode_cell_values, markets_sql.DECODED_CELLS_SQL),
+    (citations.two_hop_citers, citations_sql.TWO_HOP_CITERS_SQL),
     (maintenance.compacted_cells, markets_sql.COMPACTED_CELLS_SQL),
     (maintenance.merged_late_cells, markets_sql.MERGED_CELLS_SQL),
     (maintenance.upserted_minute_bars, markets_sql.MERGED_MINUTE_BARS_SQL),
