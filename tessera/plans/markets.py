@@ -132,17 +132,21 @@ def approx_price_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sink_null(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the minute bars to completion into the no-op sink and report the bar count.
+    """Run the full minute bars into the no-op sink and report how many bars there were.
 
-    The count is taken with ``observe`` while the rows are discarded, so the
-    bars are computed once and never collected.
+    The bars are kept (memory, spilling to disk) while the no-op write
+    computes every column with its failure rules; the count then reads the
+    kept rows instead of computing them again. Nothing is written anywhere.
     """
-    from pyspark.sql import Observation
-
-    seen = Observation("bars")
-    bars = minute_bars(spark, tables).observe(seen, F.count(F.lit(1)).alias("n_rows"))
-    bars.write.format("noop").mode("overwrite").save()
-    return spark.createDataFrame([(int(seen.get["n_rows"]),)], "n_rows BIGINT")
+    from pyspark import StorageLevel
+
+    bars = minute_bars(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bars.write.format("noop").mode("append").save()
+        n = bars.count()
+    finally:
+        bars.unpersist()
+    return spark.createDataFrame([(n,)], "n_rows BIGINT")
 
 
 def sink_bars_text(spark: SparkSession, tables: str) -> DataFrame:
