@@ -104,14 +104,21 @@ def bars_from_cells(
     strict: bool = True,
     vwap: bool = False,
 ) -> DataFrame:
-    """Bars straight from a cell table with a single shuffle.
-
-    Cells are clustered once by (ric, bar_s); resolving versions, pivoting to
-    trades and aggregating bars then all reuse that clustering and the sort
-    order it brings. A busy instrument spreads over all of its buckets.
+    """Bars straight from a cell table.
+
+    Up to one minute wide, a bucket holds at most a minute of one
+    instrument's trades, so cells are clustered once by (ric, bar_s):
+    resolving versions, pivoting to trades and aggregating bars all reuse
+    that clustering and its sort order, one shuffle in all. Wider buckets
+    (hours, days) could put a busy instrument's whole day on one task, so
+    they take two steps instead: trades are pivoted per row key, then bars
+    are aggregated with a map-side partial step, which a hot bucket cannot
+    overload.
     """
     keyed = with_trade_key(market_cells(cells, [PRICE, VOLUME], start_row=start_row))
-    keyed = keyed.withColumn("bar_s", floor_bucket("epoch_s", width_s)).repartition("ric", "bar_s")
+    keyed = keyed.withColumn("bar_s", floor_bucket("epoch_s", width_s))
+    if width_s <= 60:
+        keyed = keyed.repartition("ric", "bar_s")
     ticks = pivot_ticks(
         keyed, group_cols=["ric", "bar_s", "epoch_s"], fill=fill, require_price=require_price, strict=strict
     )
