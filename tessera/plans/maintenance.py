@@ -90,7 +90,8 @@ def upsert_minute_bars_job(
     Bars of minutes without late trade cells are carried over unchanged; the
     touched minutes are rebuilt from the stored cells plus the batch. The
     result depends only on the stored cells and the batch, so applying the
-    same batch twice gives the same table.
+    same batch twice gives the same table. Fold the batch into the stored
+    cells too (:func:`merge_late_cells_job`) before the next batch arrives.
     """
     old_bars = read_table(spark, bars_root, schema=BAR_SCHEMA)
     cells = _stored_or_path(spark, stored_cells)

@@ -128,3 +128,23 @@ def test_a_failing_job_exits_non_zero(spark):
     )
     assert proc.returncode != 0
     assert not os.path.exists(os.path.join(out, "_SUCCESS"))
+
+
+def test_incremental_counts_count_each_file_once_and_survive_failures(spark):
+    from tessera.plans.maintenance import incremental_citation_counts_job, stored_counts
+
+    # Made-up citation files: two good ones and one with a bad cited field.
+    rows = [
+        ("f1", 0, '"CITING","CITED"'), ("f1", 17, "101,7"), ("f1", 23, "102,07"),
+        ("f2", 0, "103,7"), ("f2", 6, "103,8"),
+        ("f3", 0, "104,x"),
+    ]
+    lines = spark.createDataFrame(rows, "file STRING, byte_offset BIGINT, line STRING")
+    state = scratch_path(spark, "incremental")
+    incremental_citation_counts_job(spark, lines, ["f1"], state)
+    incremental_citation_counts_job(spark, lines, ["f1", "f2"], state)
+    incremental_citation_counts_job(spark, lines, ["f2"], state)
+    assert dict(stored_counts(spark, state).collect()) == {7: 3, 8: 1}
+    with pytest.raises(Exception, match="cited number"):
+        incremental_citation_counts_job(spark, lines, ["f3"], state)
+    assert dict(stored_counts(spark, state).collect()) == {7: 3, 8: 1}
