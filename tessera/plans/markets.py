@@ -8,7 +8,6 @@ cell source to an output path.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.functions.numbers import java_double_string
 from tessera.operators import cells as C

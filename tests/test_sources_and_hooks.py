@@ -9,7 +9,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators import citations as X
 from tessera.operators import custom as U
