@@ -6,10 +6,11 @@ spell the same time differently ('A|7', 'A|07', 'A|7|'), and the key bytes
 settle their order.
 
 Skew: one instrument may hold a large share of all trades, so no operator here
-gathers a whole instrument, or a whole instrument-day, on one task. Bars are
-clustered by (instrument, bucket); sequences are computed per minute and
-stitched across minutes from a per-minute table whose size per instrument-day
-is bounded by 1,440 rows.
+gathers a whole instrument, or a whole instrument-day, on one task. Minute
+bars are clustered by (instrument, minute); wider bars aggregate map-side
+first; sequences are computed per minute and stitched across minutes from a
+per-minute table whose size per instrument-day is bounded by 1,440 rows;
+per-day summaries and quantiles use mergeable partial aggregates.
 """
 
 from __future__ import annotations
@@ -87,7 +88,11 @@ def bar_measures(price: str = "price", volume: str = "volume", vwap: bool = Fals
 
 
 def ohlcv_bars(ticks: DataFrame, width_s: int = 60) -> DataFrame:
-    """Open/high/low/close/volume/count per (ric, bar_s) of an existing tick table."""
+    """Open/high/low/close/volume/count per (ric, bar_s) of a tick table.
+
+    ``ticks`` has row_key, ric, epoch_s, price and volume, as
+    :func:`trade_ticks` returns them; the aggregate combines map-side.
+    """
     return (
         ticks.withColumn("bar_s", floor_bucket("epoch_s", width_s))
         .groupBy("ric", "bar_s")
