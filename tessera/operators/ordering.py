@@ -21,13 +21,12 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos", partitions: int | None = None) -> DataFrame:
     """Add a 1-based position of each row in ``order``, which must be a total order.
 
-    ``partitions`` fixes the number of range partitions (default: the
-    session's shuffle partition count); a fixed count keeps the partitioning
-    identical for the two uses of the sorted data below.
+    ``partitions`` fixes the number of range partitions; by default adaptive
+    execution sizes them (merging neighbours keeps the order). Partition ids
+    are read after any merging, in the same job that writes the checkpoint.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     # Range bounds come from a sample whose input order can vary between runs,
     # so the tagged rows are written once to the shared checkpoint folder and
