@@ -162,6 +162,22 @@ def cocitation_pairs(edges: DataFrame, min_count: int = 2) -> DataFrame:
     )
 
 
+def citation_gap_histogram(edges: DataFrame, bucket: int = 100_000) -> DataFrame:
+    """How far apart citing and cited patent numbers lie: lines per gap bucket.
+
+    Patent numbers grow over time, so citing minus cited is a proxy for the
+    age of the cited work. ``gap_bucket`` is the gap floored to a multiple of
+    ``bucket``; both numbers are parsed as 64-bit integers (bad text fails the
+    job). Self-citations fall in bucket 0; repeats count each time.
+    """
+    src = strict_int("key", "bigint", "citing number")
+    dst = strict_int("value", "bigint", "cited number")
+    gap = src - dst
+    return edges.groupBy((gap - F.pmod(gap, F.lit(bucket).cast("bigint"))).alias("gap_bucket")).agg(
+        F.count(F.lit(1)).alias("n_lines")
+    )
+
+
 def line_problem(line: str = "line", sep: str = ",", marker: str = HEADER_MARKER) -> Column:
     """First failing rule of a citation line: header, no_separator, bad_cited, or NULL."""
     key, value = cut_at_first(F.col(line), sep)

@@ -87,6 +87,10 @@ def cocitation_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return X.cocitation_pairs(_citations(spark, tables), min_count=2)
 
 
+def citation_gap_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    return X.citation_gap_histogram(_citations(spark, tables), bucket=100_000)
+
+
 def sample_edges(spark: SparkSession, tables: str) -> DataFrame:
     return X.sample_edges(cite_edges(spark, tables), fraction=0.1, seed=42)
 

@@ -82,3 +82,7 @@ reach AS (
 SELECT d.node, d.n_direct, r.n_two_hop
 FROM (SELECT dst AS node, count(*) AS n_direct FROM s GROUP BY dst) d
 JOIN (SELECT v AS node, count(*) AS n_two_hop FROM reach GROUP BY v) r USING (node)"""
+
+CITATION_GAP_HISTOGRAM_SQL = _WITH + """
+SELECT gap - (((gap % 100000) + 100000) % 100000) AS gap_bucket, count(*) AS n_lines
+FROM (SELECT CAST(key AS BIGINT) - CAST(value AS BIGINT) AS gap FROM cites) GROUP BY 1"""

@@ -33,6 +33,7 @@ CASES = [
     (markets.sink_null, markets_sql.BAR_COUNT_SQL),
     (markets.decode_cell_values, markets_sql.DECODED_CELLS_SQL),
     (citations.two_hop_citers, citations_sql.TWO_HOP_CITERS_SQL),
+    (citations.citation_gap_histogram, citations_sql.CITATION_GAP_HISTOGRAM_SQL),
     (maintenance.compacted_cells, markets_sql.COMPACTED_CELLS_SQL),
     (maintenance.merged_late_cells, markets_sql.MERGED_CELLS_SQL),
     (maintenance.upserted_minute_bars, markets_sql.MERGED_MINUTE_BARS_SQL),
