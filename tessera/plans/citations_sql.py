@@ -86,3 +86,8 @@ JOIN (SELECT v AS node, count(*) AS n_two_hop FROM reach GROUP BY v) r USING (no
 CITATION_GAP_HISTOGRAM_SQL = _WITH + """
 SELECT gap - (((gap % 100000) + 100000) % 100000) AS gap_bucket, count(*) AS n_lines
 FROM (SELECT CAST(key AS BIGINT) - CAST(value AS BIGINT) AS gap FROM cites) GROUP BY 1"""
+
+REVERSED_EDGES_SQL = _WITH + "\nSELECT value AS key, key AS value FROM cites"
+
+LINES_AND_KEYS_PER_VALUE_SQL = _WITH + """
+SELECT value, count(*) AS n_lines, count(DISTINCT key) AS n_keys FROM cites GROUP BY value"""

@@ -41,6 +41,8 @@ CASES = [
     (maintenance.quarantined_cell_rows, markets_sql.CELL_PROBLEMS_SQL),
     (maintenance.quarantined_citation_lines, citations_sql.LINE_PROBLEMS_SQL),
     (citations.user_map_reduce_job, citations_sql.CITATION_COUNTS_SQL),
+    (citations.map_records, citations_sql.REVERSED_EDGES_SQL),
+    (citations.reduce_groups, citations_sql.LINES_AND_KEYS_PER_VALUE_SQL),
     (citations.pipe_command, citations_sql.COUNT_LINES_SQL),
     (citations.scan_kv_text, citations_sql.SCANNED_KV_TEXT_SQL),
     (citations.swap_key_value, citations_sql.SWAPPED_EDGES_SQL),
