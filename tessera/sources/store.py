@@ -36,14 +36,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tessera-{name}-{uuid.uuid4().hex}"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """(Hadoop FileSystem, Path) for ``path``, for listing and markers on any cluster store."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
@@ -52,7 +53,7 @@ _COMMIT_MARKER = "_COMMITTED"
 
 def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     """(number, committed) of every version folder under ``root``."""
-    fs, p = _fs(spark, root)
+    fs, p = filesystem(spark, root)
     if not fs.exists(p):
         return []
     out = []
@@ -93,7 +94,7 @@ def _next_version(spark: SparkSession, root: str) -> int:
 
 
 def _commit(spark: SparkSession, folder: str) -> None:
-    fs, p = _fs(spark, f"{folder}/{_COMMIT_MARKER}")
+    fs, p = filesystem(spark, f"{folder}/{_COMMIT_MARKER}")
     fs.create(p, False).close()
 
 
