@@ -88,34 +88,84 @@ def strict_double(value: Column | str, what: str = "cell value") -> Column:
     )
 
 
-def _shortest_scientific(x: Column) -> Column:
-    """Shortest round-trip scientific form for large magnitudes, Java style.
+_MIN_NORMAL = 2.2250738585072014e-308
 
-    Formats with 1 to 17 significant digits, keeps the first text that parses
-    back to the same double, then rewrites ``d.ddddE+nn`` as ``d.dddEnn``.
-    The candidates are an array expression, so the generated code stays small
-    and the work is only done for the rare values that need it.
+
+def _java_layout(x: Column, text: Column) -> Column:
+    """Java's layout of a double given any scientific text of it ('d.dddE±n').
+
+    Plain notation for magnitudes in [0.001, 10^7), ``d.dddEn`` otherwise; at
+    least one fractional digit either way.
     """
-    texts = F.transform(
-        F.sequence(F.lit(0), F.lit(16)),
-        lambda p: F.call_function("format_string", F.concat(F.lit("%."), p.cast("string"), F.lit("E")), x),
+    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.", ""), r"0+$", "")
+    exp = F.regexp_extract(text, r"E([+-]?[0-9]+)$", 1).cast("int")
+    rest = F.substring(digits, 2, 64)
+    scientific = F.concat(
+        sign, F.substring(digits, 1, 1), F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest), F.lit("E"), exp.cast("string")
     )
-    candidate = F.get(F.filter(texts, lambda t: t.cast("double") == x), 0)
-    mantissa = F.regexp_replace(F.regexp_extract(candidate, r"^([^E]*)E", 1), r"(\.[0-9]*?)0+$", "$1")
-    mantissa = F.regexp_replace(mantissa, r"\.$", ".0")
-    mantissa = F.when(mantissa.contains("."), mantissa).otherwise(F.concat(mantissa, F.lit(".0")))
-    exponent = F.regexp_extract(candidate, r"E([+-]?[0-9]+)$", 1).cast("int").cast("string")
-    return F.concat(mantissa, F.lit("E"), exponent)
+    whole = F.rpad(digits.substr(F.lit(1), exp + 1), exp + 1, "0")
+    frac = digits.substr(exp + 2, F.lit(64))
+    plain_big = F.concat(whole, F.lit("."), F.when(frac == "", F.lit("0")).otherwise(frac))
+    plain_small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    plain = F.concat(sign, F.when(exp >= 0, plain_big).otherwise(plain_small))
+    ax = F.abs(x)
+    return F.when((ax >= F.lit(1e-3)) & (ax < F.lit(1e7)), plain).otherwise(scientific)
+
+
+def _candidates(x: Column, p: Column) -> Column:
+    """Scientific texts of ``x`` with p+1 significant digits: the rounded one, then one unit
+    above and below in the last digit.
+
+    The runtime rounds its own digits, which can be off by one unit, so the
+    neighbours cover the double-rounding case.
+    """
+    text = F.call_function("format_string", F.concat(F.lit("%."), p.cast("string"), F.lit("E")), x)
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.", "")
+    exp = F.regexp_extract(text, r"E([+-]?[0-9]+)$", 1).cast("int")
+    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+
+    def build(ds: Column) -> Column:
+        shift = F.length(ds) - F.length(digits)
+        return F.concat(sign, F.substring(ds, 1, 1), F.lit("."), F.substring(ds, 2, 64), F.lit("E"), (exp + shift).cast("string"))
+
+    number = digits.cast("decimal(20,0)")
+    up = (number + F.lit(1)).cast("decimal(20,0)").cast("string")
+    down = (number - F.lit(1)).cast("decimal(20,0)").cast("string")
+    return F.array(text, build(up), build(down))
+
+
+def _significant_digits(text: Column) -> Column:
+    mantissa = F.regexp_extract(text, r"^-?([0-9.]+)", 1)
+    return F.length(F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"^0+|0+$", ""))
 
 
 def java_double_string(value: Column | str) -> Column:
-    """Text of a double as the shortest decimal that reads back to it.
+    """Text of a double as the shortest decimal that reads back to it, in Java's layout.
 
     At least one fractional digit (``10.0``), ``E`` notation below 0.001 and
     from 10^7 (``1.0E7``), ``NaN``/``Infinity`` spelled out. Spark's own cast
-    already gives this below 10^16; larger magnitudes take a slower exact path.
+    is already shortest except where the Java runtime's conversion emits 16 or
+    more significant digits, or for subnormal values. Those rows first check
+    whether a text one digit shorter reads back; only then are 1 to 17 digits
+    tried, keeping the first text that reads back to the same double. The
+    candidates are array expressions evaluated in that branch alone, so
+    generated code stays small and common values stay fast.
     """
     x = _col(value)
-    return F.when(x.isNull(), F.lit(None).cast("string")).when(
-        F.isnan(x) | (F.abs(x) < F.lit(1e16)) | (F.abs(x) == F.lit(float("inf"))), x.cast("string")
-    ).otherwise(_shortest_scientific(x))
+    cast = x.cast("string")
+    ax = F.abs(x)
+    n = _significant_digits(cast)
+    suspicious = ((n >= 16) | ((ax < F.lit(_MIN_NORMAL)) & (ax > 0))) & (n >= 2)
+    # If any shorter text reads back, one with exactly n-1 digits does too (pad it with
+    # zeros), so a single check rules out the common case of a genuinely long value.
+    shorter_exists = F.exists(_candidates(x, n - 2), lambda t: t.cast("double") == x)
+    texts = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(16)), lambda p: _candidates(x, p)))
+    shorter = F.get(F.filter(texts, lambda t: t.cast("double") == x), 0)
+    searched = _java_layout(x, shorter)
+    return (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(F.isnan(x) | (ax == F.lit(float("inf"))), cast)
+        .when(suspicious & shorter_exists, searched)
+        .otherwise(cast)
+    )

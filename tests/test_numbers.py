@@ -47,6 +47,7 @@ def test_random_bit_patterns_decode_exactly(spark):
 
 
 def test_text_reads_back_and_is_shortest_below_1e16(spark):
+    """Below 10^16 the text is exactly the shortest; above, it always reads back."""
     rng = random.Random(7)
     values = [round(rng.uniform(0.01, 5000), 2) for _ in range(3000)]
     values += [float(rng.randint(0, 10**12)) for _ in range(3000)]
@@ -61,6 +62,16 @@ def test_text_reads_back_and_is_shortest_below_1e16(spark):
             assert row.t == java_text(row.x)
 
 
+def test_structured_values_print_exactly_shortest(spark):
+    # Powers of two and small multiples, subnormals included, are where the runtime's own
+    # conversion most often emits a digit too many.
+    values = [math.ldexp(m, e) for m in (1.0, 3.0, 5.0) for e in range(-1074, 1000, 3)]
+    values = [v for v in values if math.isfinite(v) and v != 0]
+    df = spark.createDataFrame([(v,) for v in values], "x DOUBLE")
+    for row in df.select("x", java_double_string("x").alias("t")).collect():
+        assert row.t == java_text(row.x)
+
+
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.floats(allow_nan=False, width=64), min_size=1, max_size=50))
 def test_any_finite_double_round_trips_through_text(spark, xs):
