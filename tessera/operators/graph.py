@@ -45,15 +45,18 @@ def pagerank(
     ``tol`` relative; on an acyclic citation graph that happens after as many
     steps as its longest path. The ranks are s divided by its total.
 
-    Each step keeps the previous value beside the new one, so the change is
-    measured on the step's own cached result; every ``checkpoint_every``
-    steps the values are written to the shared checkpoint folder, which
-    bounds what a lost executor forces Spark to recompute.
+    Steps between checkpoints are kept (memory, then disk) and computed by
+    the next job that needs them; every ``checkpoint_every`` steps the values
+    are written to the shared checkpoint folder, which bounds what a lost
+    executor forces Spark to recompute, and the change of that step decides
+    convergence. Each step keeps the previous value beside the new one for
+    that measure.
     """
     e = simple_edges(int_edges)
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     weighted = e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("w")).checkpoint()
     s = graph_nodes(int_edges).select("node", F.lit(1.0).alias("s")).checkpoint()
+    kept = []
     for step in range(1, max_iter + 1):
         flow = (
             weighted.join(s.withColumnRenamed("node", "src"), "src")
@@ -64,9 +67,17 @@ def pagerank(
         nxt = s.join(flow, "node", "left").select(
             "node", new_s.alias("s"), (F.abs(new_s - F.col("s")) / new_s).alias("_moved")
         )
-        nxt = nxt.checkpoint() if step % checkpoint_every == 0 else nxt.persist()
+        if step % checkpoint_every and step < max_iter:
+            # Kept rows are filled by the next job that needs them; no job runs here.
+            nxt = nxt.persist()
+            kept.append(nxt)
+            s = nxt.drop("_moved")
+            continue
+        nxt = nxt.checkpoint()
+        for df in kept:
+            df.unpersist()
+        kept = []
         moved = nxt.agg(F.max("_moved")).first()[0]
-        s.unpersist()
         s = nxt.drop("_moved")
         if moved is None or moved <= tol:
             break
