@@ -91,8 +91,10 @@ def connected_components(int_edges: DataFrame, max_iter: int = 200) -> DataFrame
     Each round takes the least label among a node's neighbours, then lets
     every node adopt its label's own label (pointer jumping), which shortens
     long chains quickly. Labels only decrease and stay inside the component,
-    so the rounds stop when no label changes. A hub's many edges meet one
-    label row per node, a join that adaptive execution splits when skewed.
+    so the rounds stop when no label changes; each node carries its previous
+    label through the aggregate, so spotting a change needs no extra join. A
+    hub's many edges meet one label row per node, a join that adaptive
+    execution splits when skewed.
     """
     e = simple_edges(int_edges)
     both = e.select("src", "dst").union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
@@ -100,22 +102,20 @@ def connected_components(int_edges: DataFrame, max_iter: int = 200) -> DataFrame
     labels = graph_nodes(int_edges).select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_iter):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+            F.col("dst").alias("node"), "label", F.lit(None).cast("bigint").alias("_own")
+        )
+        own = labels.select("node", "label", F.col("label").alias("_own"))
+        hooked = own.unionByName(offered).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("_own").alias("_old")
         )
-        hooked = labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))
         jumped = (
             hooked.join(hooked.select(F.col("node").alias("label"), F.col("label").alias("_ll")), "label", "left")
-            .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
+            .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label"), "_old")
             .checkpoint()
         )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-            .filter(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        changed = jumped.agg(F.max((F.col("label") != F.col("_old")).cast("int"))).first()[0]
+        labels = jumped.drop("_old")
+        if not changed:
             break
     return labels.select("node", F.col("label").alias("component"))
 
