@@ -36,6 +36,38 @@ def map_records(df: DataFrame, fn: MapFn, schema: str) -> DataFrame:
     return df.mapInPandas(run, schema)
 
 
+def _per_key(df: DataFrame, keys: list[str], fn: ReduceFn, schema: str) -> DataFrame:
+    """Apply ``fn(key, rows)`` to every key, many keys per Python call.
+
+    Rows are clustered and sorted by key, then each partition streams through
+    pandas: complete keys of a batch are reduced at once, and the last key of
+    a batch, which may continue in the next one, is carried over. Only the
+    rows of one key are ever held beyond a batch.
+    """
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys)
+
+    def apply(rows: pd.DataFrame) -> list[pd.DataFrame]:
+        return [fn(k if isinstance(k, tuple) else (k,), g) for k, g in rows.groupby(keys, sort=False, dropna=False)]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for batch in batches:
+            if carry is not None:
+                batch = pd.concat([carry, batch], ignore_index=True)
+            if batch.empty:
+                continue
+            codes = batch.groupby(keys, sort=False, dropna=False).ngroup()
+            last = codes.iloc[-1]
+            carry = batch[codes == last]
+            done = apply(batch[codes != last])
+            if done:
+                yield pd.concat(done, ignore_index=True)
+        if carry is not None and not carry.empty:
+            yield pd.concat(apply(carry), ignore_index=True)
+
+    return ordered.mapInPandas(run, schema)
+
+
 def reduce_groups(
     df: DataFrame,
     keys: Sequence[str],
@@ -52,11 +84,12 @@ def reduce_groups(
     (``combine_schema``, keys included) and runs map-side on every batch
     before the shuffle, like a combiner; ``combine`` then merges the partial
     results of each key. A hot key is thus reduced on every task holding it,
-    and only its partial results travel.
+    and only its partial results travel. Keys are handed to Python many at a
+    time (see :func:`_per_key`), not one call per key.
     """
     keys = list(keys)
     if combine is None:
-        return df.groupBy(*keys).applyInPandas(fn, schema)
+        return _per_key(df, keys, fn, schema)
 
     def combine_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -65,7 +98,7 @@ def reduce_groups(
                 yield pd.concat(parts, ignore_index=True)
 
     partials = df.mapInPandas(combine_batches, combine_schema or schema)
-    return partials.groupBy(*keys).applyInPandas(combine, schema)
+    return _per_key(partials, keys, combine, schema)
 
 
 def pipe_command(
