@@ -89,3 +89,23 @@ def test_results_do_not_depend_on_the_session_zone(spark, sf001, zone):
             assert_same_rows(query(spark, sf001), duck_rows(sf001, sql))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+ANSI_SENSITIVE = [
+    (citations.cast_values_to_int, citations_sql.TYPED_EDGES_SQL),
+    (citations.citation_counts, citations_sql.CITATION_COUNTS_SQL),
+    (markets.split_row_keys, markets_sql.SPLIT_ROW_KEYS_SQL),
+    (markets.minute_bars, markets_sql.MINUTE_BARS_SQL),
+    (markets.price_deltas, markets_sql.PRICE_DELTAS_SQL),
+    (citations.citation_ranking, citations_sql.CITATION_RANKING_SQL),
+]
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, sf001):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for query, sql in ANSI_SENSITIVE:
+            assert_same_rows(query(spark, sf001), duck_rows(sf001, sql))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
