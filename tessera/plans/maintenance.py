@@ -197,13 +197,13 @@ def validate_citation_lines_job(
 
     Returns the number of lines per reason (including 'ok').
     """
-    judged = lines.withColumn("reason", X.line_problem("line"))
-    passing = X.cut_lines(judged.filter(F.col("reason").isNull()))
+    marked = lines.withColumn("reason", X.line_problem("line"))
+    passing = X.cut_lines(marked.filter(F.col("reason").isNull()))
     edges = passing.select(
         "file", "byte_offset", F.col("key").alias("citing"), X.cited_int("value").alias("cited")
     )
     publish_table(spark, edges, edges_root)
-    publish_table(spark, judged.filter(F.col("reason").isNotNull()).select("file", "byte_offset", "line", "reason"), quarantine_root)
+    publish_table(spark, marked.filter(F.col("reason").isNotNull()).select("file", "byte_offset", "line", "reason"), quarantine_root)
     ok = read_table(spark, edges_root).select(F.lit("ok").alias("reason"))
     bad = read_table(spark, quarantine_root).select("reason")
     return ok.unionByName(bad).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
