@@ -28,11 +28,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.hash_counts import CHUNKS, HashCounts, slots, total_counts
 from tessera.llm.staging import read_table, staged
 from tessera.operators.graph import connected_components
 
 _SHORT = 15  # sets up to this size are indexed with one-deletion neighbourhoods
-_COUNTERS, _CHUNK = 1 << 20, 1 << 15
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
 
@@ -98,7 +98,7 @@ def segment_keys(grams: np.ndarray, counters: np.ndarray, percent: int) -> np.nd
             without = np.repeat(subsets, lengths) - members + np.repeat(place, lengths)
             keys += [subsets + place, without, empty]
             continue
-        rarity = np.minimum.reduceat(counters[(grams & np.uint64(_COUNTERS - 1)).astype(np.int64)], starts)
+        rarity = np.minimum.reduceat(counters[slots(grams)], starts)
         order = np.lexsort((subsets + place, rarity))[: differ + 1]
         keys += [(subsets + place)[order], empty[: max(0, differ + 1 - len(order))]]
     return np.unique(np.concatenate(keys)).view(np.int64) if keys else np.zeros(0, np.int64)
@@ -108,39 +108,19 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
     """One row per document with size and fingerprint of its set, and rows that count n-grams by hash."""
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = np.zeros(_COUNTERS, np.uint32)
+        seen = HashCounts()
         for frame in frames:
             rows, waiting = [], [np.zeros(0, np.uint64)]
             for doc, text in zip(frame["id"], frame["text"]):
                 grams = shingle_hashes(text, width)
-                waiting.append(grams & np.uint64(_COUNTERS - 1))
+                waiting.append(grams)
                 prints = [int(f(_mixed(grams ^ _MIX))) - (1 << 63) for f in (np.sum, np.bitwise_xor.reduce)] if len(grams) else [0, 0]
                 rows.append((doc, len(grams), *prints))
-            counters += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=_COUNTERS).astype(np.uint32)
+            seen.add(np.concatenate(waiting))
             yield pd.DataFrame(rows, columns=["id", "n_shingles", "sum", "xor"]).assign(chunk=None, counts=None)
-        chunks = counters.reshape(-1, _CHUNK)
-        yield pd.DataFrame({"chunk": range(len(chunks)), "counts": [c.tobytes() for c in chunks]}).reindex(
-            columns=["id", "n_shingles", "sum", "xor", "chunk", "counts"]
-        )
+        yield seen.chunks().reindex(columns=["id", "n_shingles", "sum", "xor", "chunk", "counts"])
 
-    return docs.mapInPandas(describe, "id bigint, n_shingles bigint, sum bigint, xor bigint, chunk int, counts binary")
-
-
-def _total_counts(parts: DataFrame) -> np.ndarray:
-    """How often n-grams of each hash occur in the corpus: a table of fixed size, capped at 32 bits."""
-
-    def add(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(_CHUNK, np.uint64)
-        for frame in frames:
-            for part in frame["counts"]:
-                total += np.frombuffer(part, np.uint32)
-        yield pd.DataFrame({"chunk": [key[0]], "counts": [np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()]})
-
-    rows = parts.groupBy("chunk").applyInPandas(add, "chunk int, counts binary").collect()
-    total = np.zeros((_COUNTERS // _CHUNK, _CHUNK), np.uint32)
-    for chunk, counts in rows:
-        total[chunk] = np.frombuffer(counts, np.uint32)
-    return total.ravel()
+    return docs.mapInPandas(describe, f"id bigint, n_shingles bigint, sum bigint, xor bigint, {CHUNKS}")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -185,7 +165,7 @@ def near_duplicate_groups(
     # Documents with equal sets are one class, which its least id stands for.
     classes = sizes.filter("n_shingles > 0 and id is not null").groupBy("n_shingles", "sum", "xor").agg(F.min("id").alias("set_id"))
     classes = staged(classes, "shingle-classes")
-    counters = docs.sparkSession.sparkContext.broadcast(_total_counts(described.filter("chunk is not null")))
+    counters = docs.sparkSession.sparkContext.broadcast(total_counts(described.filter("chunk is not null").select("chunk", "counts")))
 
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
