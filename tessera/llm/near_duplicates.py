@@ -35,6 +35,8 @@ from tessera.operators.graph import connected_components
 _SHORT = 15  # sets up to this size are indexed with one-deletion neighbourhoods
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
+#: 512 parity bits per set; two sets differ in at least as many members as their sketches do in bits.
+_SKETCH = [f"s{i}" for i in range(8)]
 
 
 def words_of(text: str) -> list[bytes]:
@@ -104,8 +106,14 @@ def segment_keys(grams: np.ndarray, counters: np.ndarray, percent: int) -> np.nd
     return np.unique(np.concatenate(keys)).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
+def _sketch(grams: np.ndarray) -> list[int]:
+    odd = np.bincount((grams >> np.uint64(55)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _describe(docs: DataFrame, width: int) -> DataFrame:
-    """One row per document with size and fingerprint of its set, and rows that count n-grams by hash."""
+    """One row per document with size, fingerprint and sketch of its set, and rows that count n-grams by hash."""
+    columns = ["id", "n_shingles", "sum", "xor", *_SKETCH]
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = HashCounts()
@@ -115,12 +123,12 @@ def _describe(docs: DataFrame, width: int) -> DataFrame:
                 grams = shingle_hashes(text, width)
                 waiting.append(grams)
                 prints = [int(f(_mixed(grams ^ _MIX))) - (1 << 63) for f in (np.sum, np.bitwise_xor.reduce)] if len(grams) else [0, 0]
-                rows.append((doc, len(grams), *prints))
+                rows.append((doc, len(grams), *prints, *_sketch(grams)))
             seen.add(np.concatenate(waiting))
-            yield pd.DataFrame(rows, columns=["id", "n_shingles", "sum", "xor"]).assign(chunk=None, counts=None)
-        yield seen.chunks().reindex(columns=["id", "n_shingles", "sum", "xor", "chunk", "counts"])
+            yield pd.DataFrame(rows, columns=columns).assign(chunk=None, counts=None)
+        yield seen.chunks().reindex(columns=[*columns, "chunk", "counts"])
 
-    return docs.mapInPandas(describe, f"id bigint, n_shingles bigint, sum bigint, xor bigint, {CHUNKS}")
+    return docs.mapInPandas(describe, " bigint, ".join(columns) + f" bigint, {CHUNKS}")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -193,7 +201,7 @@ def near_duplicate_groups(
         component = connected_components(links.toDF("src", "dst"))
         component = staged(component.toDF("set_id", "component"), "link-components")
         if pairs is None:
-            pairs = _open_pairs(groups, component)
+            pairs = _open_pairs(groups, component, sizes, percent)
         else:
             pairs = _across(pairs, component)
         rest = staged(pairs.join(tested, ["a", "b"], "left_anti"), "open-pairs")
@@ -214,13 +222,17 @@ def _across(pairs: DataFrame, component: DataFrame) -> DataFrame:
     return ends.filter(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
 
 
-def _open_pairs(groups: DataFrame, component: DataFrame) -> DataFrame:
-    """All pairs of sets that share a subset but no component."""
+def _open_pairs(groups: DataFrame, component: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets that share a subset but no component, and may be similar by size and sketch."""
     members = groups.join(component, "set_id", "left").select("key", "set_id", F.coalesce("component", "set_id").alias("c"))
     several = members.groupBy("key").agg(F.min("c").alias("least"), F.max("c").alias("most")).filter("least < most")
     members = members.join(several.select("key"), "key", "left_semi")
-    other = members.toDF("key", "b", "d")
-    return members.join(other, "key").filter("set_id < b and c != d").select(F.col("set_id").alias("a"), "b").distinct()
+    a = members.join(sizes.selectExpr("id as set_id", "n_shingles as n", *_SKETCH), "set_id")
+    b = a.toDF(*(f"b_{c}" for c in a.columns))
+    apart = " + ".join(f"bit_count({s} ^ b_{s})" for s in _SKETCH)
+    # Similar sets share percent / (100 + percent) of both sizes at least, and differ in the rest.
+    may = F.expr(f"key = b_key and set_id < b_set_id and c != b_c and {apart} <= (n + b_n) * {100 - percent} div {100 + percent}")
+    return a.join(b, may & F.expr(f"100 * least(n, b_n) >= {percent} * greatest(n, b_n)")).selectExpr("set_id as a", "b_set_id as b").distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
