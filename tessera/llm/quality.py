@@ -146,14 +146,26 @@ def fit_quality(
     """Fit on about ``max_labelled`` labelled documents at most; None unless both classes occur.
 
     Three quarters of the sample fit the model and the rest calibrates it.
-    Near copies of a document fall on either side, as they do in use.
+    Near copies of a document fall on either side, as they do in use. The sample
+    is bounded, so one task holds it; only the model reaches the driver.
     """
     sample = labelled_sample(labels, label_col, id_col, max_labelled)
     seen = training_texts(docs, sample, id_col, text_col).mapInPandas(_ngram_rows, "id string, label int, ngrams array<int>")
-    seen = seen.toPandas().sort_values("id", ignore_index=True)
+    fitted = seen.groupBy(F.lit(0)).applyInPandas(_fitted, "weights binary, ratios binary, bias double, intercept double, slope double")
+    found = fitted.first()
+    if found is None:
+        return None
+    weights, ratios = (np.frombuffer(found[c], np.float32) for c in ("weights", "ratios"))
+    return QualityModel(weights, ratios, found["bias"], found["intercept"], found["slope"])
+
+
+def _fitted(seen: pd.DataFrame) -> pd.DataFrame:
+    """One row with the model of the n-gram rows (id, label, ngrams), or none if a class is missing."""
+    columns = ["weights", "ratios", "bias", "intercept", "slope"]
+    seen = seen.sort_values("id", ignore_index=True)
     y, rows = seen.label.to_numpy(), [np.asarray(r, np.int32) for r in seen.ngrams]
     if len(set(y)) < 2:
-        return None
+        return pd.DataFrame(columns=columns)
     fits = np.array([zlib.crc32(b"fit" + i.encode()) % 4 > 0 for i in seen.id])
     if len(set(y[fits])) < 2 or len(set(y[~fits])) < 2:
         fits = np.ones(len(y), bool)
@@ -163,7 +175,8 @@ def fit_quality(
     model = QualityModel((weights * ratios).astype(np.float32), ratios, bias, 0.0, 1.0)
     rest = fits.all() | ~fits
     scores = np.array([model.score(r) for r, k in zip(rows, rest) if k]).clip(1e-12, 1 - 1e-12)
-    return QualityModel(model.weights, ratios, bias, *_calibrated(np.log(scores / (1 - scores)), y[rest]))
+    law = _calibrated(np.log(scores / (1 - scores)), y[rest])
+    return pd.DataFrame([(model.weights.tobytes(), ratios.tobytes(), bias, *law)], columns=columns)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

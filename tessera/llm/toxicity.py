@@ -218,9 +218,9 @@ def fit_toxicity(
     a, b = F.col("toxic") + model.prior * share, F.col("clean") + model.prior * (1 - share)
     z = F.abs(F.log(a / share) - F.log(b / (1 - share))) / F.sqrt(1 / a + 1 / b)
     least = (counts.agg(F.sum(F.col("toxic") + F.col("clean"))).first()[0] or 0) * min_share
-    telling = counts.filter((z >= min_z) & (F.col("toxic") + F.col("clean") >= least)).collect()
+    telling = counts.filter((z >= min_z) & (F.col("toxic") + F.col("clean") >= least)).toPandas()
     counts.unpersist()
-    model = ToxicityModel({r["word"]: (r["toxic"], r["clean"]) for r in telling}, size[1], size[0])
+    model = ToxicityModel(dict(zip(telling["word"], zip(telling["toxic"], telling["clean"]))), size[1], size[0])
     tables = docs.sparkSession.sparkContext.broadcast((model.word_scores(without=0), model.word_scores(without=1)))
 
     def left_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
