@@ -151,7 +151,7 @@ def fit_quality(
     """
     sample = labelled_sample(labels, label_col, id_col, max_labelled)
     seen = training_texts(docs, sample, id_col, text_col).mapInPandas(_ngram_rows, "id string, label int, ngrams array<int>")
-    fitted = seen.groupBy(F.lit(0)).applyInPandas(_fitted, "weights binary, ratios binary, bias double, intercept double, slope double")
+    fitted = seen.groupBy().applyInPandas(_fitted, "weights binary, ratios binary, bias double, intercept double, slope double")
     found = fitted.first()
     if found is None:
         return None
