@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # An optionally signed run of ASCII digits, leading zeros allowed. Spark's
 # casts also accept surrounding blanks and non-ASCII forms, so the pattern is
 # the gate and the cast only does range checking.
-SIGNED_INT_PATTERN = r"^[+-]?[0-9]+$"
+SIGNED_INT_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -34,7 +34,7 @@ def simple_edges(int_edges: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    int_edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 500, checkpoint_every: int = 4
+    int_edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 100_000, checkpoint_every: int = 4
 ) -> DataFrame:
     """PageRank with dangling mass spread evenly; ranks sum to 1.
 
@@ -50,11 +50,14 @@ def pagerank(
     are written to the shared checkpoint folder, which bounds what a lost
     executor forces Spark to recompute, and the change of that step decides
     convergence. Each step keeps the previous value beside the new one for
-    that measure.
+    that measure. The edges are kept partitioned by source, so each step only
+    moves node values. Ranks that still move after ``max_iter`` steps raise.
     """
     e = simple_edges(int_edges)
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
     weighted = e.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("_out")).alias("w")).checkpoint()
+    partitions = int(int_edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weighted = weighted.repartition(partitions, "src").persist()
     s = graph_nodes(int_edges).select("node", F.lit(1.0).alias("s")).checkpoint()
     kept = []
     for step in range(1, max_iter + 1):
@@ -81,11 +84,14 @@ def pagerank(
         s = nxt.drop("_moved")
         if moved is None or moved <= tol:
             break
+    else:
+        raise RuntimeError(f"ranks still move after {max_iter} steps")
+    weighted.unpersist()
     total = s.select(F.sum("s")).scalar()
     return s.select("node", (F.col("s") / total).alias("rank"))
 
 
-def connected_components(int_edges: DataFrame, max_iter: int = 200) -> DataFrame:
+def connected_components(int_edges: DataFrame, max_iter: int = 100_000) -> DataFrame:
     """Weakly connected components labelled by their least node.
 
     Each round takes the least label among a node's neighbours, then lets
@@ -94,7 +100,8 @@ def connected_components(int_edges: DataFrame, max_iter: int = 200) -> DataFrame
     so the rounds stop when no label changes; each node carries its previous
     label through the aggregate, so spotting a change needs no extra join. A
     hub's many edges meet one label row per node, a join that adaptive
-    execution splits when skewed.
+    execution splits when skewed. Labels that still change after ``max_iter``
+    rounds raise.
     """
     e = simple_edges(int_edges)
     both = e.select("src", "dst").union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
@@ -117,6 +124,8 @@ def connected_components(int_edges: DataFrame, max_iter: int = 200) -> DataFrame
         labels = jumped.drop("_old")
         if not changed:
             break
+    else:
+        raise RuntimeError(f"labels still change after {max_iter} rounds")
     return labels.select("node", F.col("label").alias("component"))
 
 

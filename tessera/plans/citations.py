@@ -214,11 +214,10 @@ def citation_ranking_job(spark: SparkSession, inputs: str, out: str) -> None:
 def sort_by_key_job(spark: SparkSession, inputs: str, out: str) -> None:
     """Citation counts written as one file in ascending cited order.
 
-    A single ordered file is one writing task by definition; the sort before
-    it is still range-partitioned across the cluster.
+    A single ordered file is one writing task by definition; it sorts one row per cited item.
     """
     counts = X.citation_counts(_text_citations(spark, inputs))
-    write_kv_text(counts.orderBy("cited").coalesce(1), out, "cited", "n_citations", mode="errorifexists")
+    write_kv_text(counts.repartition(1).sortWithinPartitions("cited"), out, "cited", "n_citations", mode="errorifexists")
 
 
 # ---------------------------------------------------------------- user logic
@@ -282,8 +281,11 @@ def user_map_reduce_job(spark: SparkSession, tables: str) -> DataFrame:
 
     def to_ones(batch):
         kept = batch[~batch["key"].str.contains("CITING", regex=False)]
-        cited = kept["value"].astype("int64").astype("int32")
-        return pd.DataFrame({"cited": cited, "one": 1})
+        bad = kept["value"][~kept["value"].str.fullmatch("[+-]?[0-9]+", na=False)]
+        cited = pd.Series([int(v) for v in kept["value"]] if bad.empty else [], dtype=object)
+        if not bad.empty or not cited.between(-(2**31), 2**31 - 1).all():
+            raise ValueError("a cited value is not a 32-bit integer")
+        return pd.DataFrame({"cited": cited.astype("int32"), "one": 1})
 
     def summed(key, rows):
         return pd.DataFrame({"cited": [key[0]], "n_citations": [int(rows["one"].sum())]})

@@ -116,16 +116,15 @@ def bar_revisions(stored_cells: DataFrame, batch: DataFrame, width_s: int = 60)
         "ric", "bar_s", *[F.col(c).alias(f"old_{c}") for c in ("open", "high", "low", "close", "volume", "n_ticks")]
     )
     j = after.join(o, ["ric", "bar_s"], "left")
+    # NaN and infinite volumes give no finite difference: they are the same only if they are equal.
+    moved, largest = F.abs(F.col("volume") - F.col("old_volume")), F.greatest(F.abs("volume"), F.abs("old_volume"))
     same = (
         F.col("open").eqNullSafe(F.col("old_open"))
         & F.col("high").eqNullSafe(F.col("old_high"))
         & F.col("low").eqNullSafe(F.col("old_low"))
         & F.col("close").eqNullSafe(F.col("old_close"))
         & (F.col("n_ticks") == F.col("old_n_ticks"))
-        & (
-            F.abs(F.col("volume") - F.col("old_volume"))
-            <= F.lit(1e-9) * F.greatest(F.abs("volume"), F.abs("old_volume"))
-        )
+        & (F.col("volume").eqNullSafe(F.col("old_volume")) | ((moved < float("inf")) & (moved <= F.lit(1e-9) * largest)))
     )
     kind = F.when(F.col("old_n_ticks").isNull(), F.lit("added")).when(~same, F.lit("changed"))
     return (
@@ -153,15 +152,21 @@ def incremental_citation_counts_job(
 
     ``lines`` holds (file, line) rows; ``batch_files`` names the files of this
     batch. Files already in the stored ledger are skipped, so resending a file
-    or rerunning a batch changes nothing. Counts and ledger are published
+    or rerunning a batch changes nothing; a file without lines fails the job, as
+    its lines would never be counted later. Counts and ledger are published
     together in one version: a failed or stopped run leaves the stored state
     as it was.
     """
     ledger = read_table(spark, state_root, "files", schema="file STRING")
     counts = read_table(spark, state_root, "counts", schema=COUNT_SCHEMA)
-    batch = spark.createDataFrame([(f,) for f in dict.fromkeys(batch_files)], "file STRING")
-    new_files = batch if ledger is None else batch.join(ledger, "file", "left_anti")
-    new_lines = lines.join(new_files, "file", "left_semi")
+    named = list(dict.fromkeys(batch_files))
+    counted = set() if ledger is None else {r.file for r in ledger.filter(F.col("file").isin(named)).collect()}
+    new_names = [f for f in named if f not in counted]
+    new_lines = lines.filter(F.col("file").isin(new_names))
+    absent = set(new_names) - {r.file for r in new_lines.select("file").distinct().collect()}
+    if absent:
+        raise ValueError(f"no lines yet for {sorted(absent)}")
+    new_files = spark.createDataFrame([(f,) for f in new_names], "file STRING")
     delta = X.citation_counts(X.drop_header_rows(X.cut_lines(new_lines)))
     merged = delta if counts is None else counts.unionByName(delta)
     total = merged.groupBy("cited").agg(F.sum("n_citations").cast("bigint").alias("n_citations"))

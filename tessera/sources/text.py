@@ -18,9 +18,12 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LINES_SCHEMA).parquet(path)
 
 
-def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Whole lines of text files as (line); blank lines and quotes are kept as written."""
-    return spark.read.text(list(paths) if not isinstance(paths, str) else paths).select(F.col("value").alias("line"))
+def read_text_lines(spark: SparkSession, paths: str | Sequence[str], line_sep: str | None = None) -> DataFrame:
+    """Whole lines of text files as (line); blank lines and quotes are kept as written.
+
+    Lines end at a line feed, a carriage return or both, or at ``line_sep`` alone if given.
+    """
+    return spark.read.text(list(paths) if not isinstance(paths, str) else paths, lineSep=line_sep).select(F.col("value").alias("line"))
 
 
 def read_kv_text(spark: SparkSession, paths: str | Sequence[str], sep: str = ",") -> DataFrame:
@@ -49,9 +52,9 @@ def write_kv_text(
 
 
 def bar_line_value(sep: str = ",") -> Column:
-    """'open,high,low,close,volume,n_ticks' with doubles in shortest round-trip form."""
+    """'open,high,low,close,volume,n_ticks' with doubles in shortest round-trip form; NULL prints as empty text."""
     nums = [java_double_string(F.col(c)) for c in ("open", "high", "low", "close", "volume")]
-    return F.concat_ws(sep, *nums, F.col("n_ticks").cast("string"))
+    return F.concat_ws(sep, *(F.coalesce(x, F.lit("")) for x in (*nums, F.col("n_ticks").cast("string"))))
 
 
 def bar_line_key() -> Column:

@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from tessera.operators import graph
 from tessera.plans import citations
 
 
@@ -88,3 +89,12 @@ def test_two_hop_matches_sets(spark, sf001, edges):
         want[v] = (len(direct), len(reach))
     got = {r.node: (r.n_direct, r.n_two_hop) for r in citations.two_hop_citers(spark, sf001).collect()}
     assert got == want
+
+
+def test_unfinished_iterations_raise(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(60)], "src bigint, dst bigint")
+    with pytest.raises(RuntimeError):
+        graph.connected_components(chain, max_iter=2)
+    with pytest.raises(RuntimeError):
+        graph.pagerank(chain, max_iter=8)
+    assert {r.component for r in graph.connected_components(chain).collect()} == {0}

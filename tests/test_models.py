@@ -11,7 +11,8 @@ from tessera.plans import citations, markets
 def test_next_bar_model_scores_every_bar(spark, sf001):
     bars = markets.minute_bars(spark, sf001)
     scored, auc = models.next_bar_direction(bars)
-    assert scored.count() == models.bar_features(bars).count()
+    assert scored.select("ric", "bar_s").exceptAll(bars.select("ric", "bar_s")).isEmpty()
+    assert scored.count() == bars.count()
     assert scored.filter((F.col("p_up") < 0) | (F.col("p_up") > 1)).count() == 0
     assert auc > 0.5
 
@@ -21,8 +22,7 @@ def test_clusters_cover_every_instrument(spark, sf001):
     rows = clusters.collect()
     assert len({r.ric for r in rows}) == len(rows)
     assert {r.cluster for r in rows} <= set(range(4))
-    profiled = models.return_profiles(markets.minute_bars(spark, sf001)).count()
-    assert len(rows) == profiled
+    assert {r.ric for r in rows} == {r.ric for r in markets.minute_bars(spark, sf001).select("ric").distinct().collect()}
 
 
 def test_link_prediction_finds_hidden_edges(spark, sf001):
