@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +33,27 @@ def training_texts(docs: DataFrame, sample: DataFrame, id_col: str, text_col: st
     """(id, text, label) of the labelled documents; the sample is broadcast, so texts stay where they are."""
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return texts.join(F.broadcast(sample), id_col)
+
+
+def logistic_curve(x: np.ndarray, labels: np.ndarray, ridge: float = 1e-2) -> tuple[float, float]:
+    """(intercept, slope) of the lightly regularised logistic curve of ``labels`` over ``x``; the slope is not negative.
+
+    Newton's steps are halved until they lower the loss, so the fit cannot swing
+    between flat ends of the curve.
+    """
+    design, beta = np.stack([np.ones_like(x), x], axis=1), np.zeros(2)
+
+    def loss(b: np.ndarray) -> float:
+        z = design @ b
+        return float((np.logaddexp(0, z) - labels * z).sum() + ridge * b @ b / 2)
+
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(design @ beta, -500, 500)))
+        hessian = (design * (p * (1 - p))[:, None]).T @ design + ridge * np.eye(2)
+        step = np.linalg.solve(hessian, design.T @ (labels - p) - ridge * beta)
+        while loss(beta + step) > loss(beta) and np.abs(step).max() > 1e-9:
+            step /= 2
+        if np.abs(step).max() <= 1e-9:
+            break
+        beta += step
+    return float(beta[0]), max(float(beta[1]), 0.0)

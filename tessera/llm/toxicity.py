@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.labels import fold, labelled_sample, training_texts
+from tessera.llm.labels import fold, labelled_sample, logistic_curve, training_texts
 from tessera.llm.staging import read_table
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -167,18 +167,6 @@ def _extreme_value_law(best: np.ndarray, n_words: np.ndarray) -> tuple[float, fl
     return low, len(best) / float((n_words * np.exp(-low * best)).sum())
 
 
-def _logistic(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope of a lightly regularised logistic curve, by Newton's method."""
-    x = np.stack([np.ones_like(evidence), evidence], axis=1)
-    beta = np.zeros(2)
-    ridge = np.diag([1e-3, 0.1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (label - p) - ridge @ beta)
-        beta += np.clip(step, -2, 2)
-    return float(beta[0]), max(float(beta[1]), 0.0)
-
-
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -188,12 +176,14 @@ def fit_toxicity(
     max_labelled: int = 200_000,
     min_share: float = 2e-6,
     min_z: float = 3.0,
+    min_log_odds: float = 1.0,
 ) -> ToxicityModel:
     """Fit word log-odds and their calibration on about ``max_labelled`` labelled documents at most.
 
     Of near copies mostly one is used, so that a text sent a hundred times does
     not make its words telling. Words are kept if their log-odds differ from
-    zero by ``min_z`` standard errors and they make up ``min_share`` of all
+    zero by ``min_z`` standard errors and by ``min_log_odds``, without which
+    slight leanings of common words add up once there are many labels, and they make up ``min_share`` of all
     (document, word) pairs, which bounds the model to 1 / min_share words.
     Calibration scores each training document with that document left out of
     the counts. Without documents of both classes the model gives every text
@@ -216,9 +206,10 @@ def fit_toxicity(
         .persist()
     )
     a, b = F.col("toxic") + model.prior * share, F.col("clean") + model.prior * (1 - share)
-    z = F.abs(F.log(a / share) - F.log(b / (1 - share))) / F.sqrt(1 / a + 1 / b)
+    odds = F.abs(F.log(a / share) - F.log(b / (1 - share)))
+    z = odds / F.sqrt(1 / a + 1 / b)
     least = (counts.agg(F.sum(F.col("toxic") + F.col("clean"))).first()[0] or 0) * min_share
-    telling = counts.filter((z >= min_z) & (F.col("toxic") + F.col("clean") >= least)).toPandas()
+    telling = counts.filter((z >= min_z) & (odds >= min_log_odds) & (F.col("toxic") + F.col("clean") >= least)).toPandas()
     counts.unpersist()
     model = ToxicityModel(dict(zip(telling["word"], zip(telling["toxic"], telling["clean"]))), size[1], size[0])
     tables = docs.sparkSession.sparkContext.broadcast((model.word_scores(without=0), model.word_scores(without=1)))
@@ -233,7 +224,7 @@ def fit_toxicity(
     clean = (seen.label == 0).to_numpy()
     rate, scale = _extreme_value_law(best[clean], n_words[clean])
     evidence = np.array([_evidence(n, [(0, 0, x) for x in s], rate, scale) for n, s in zip(n_words, seen.s)])
-    intercept, slope = _logistic(evidence, seen.label.to_numpy(float))
+    intercept, slope = logistic_curve(evidence, seen.label.to_numpy(float))
     return replace(model, rate=rate, scale=scale, intercept=intercept, slope=slope)
 
 
