@@ -38,6 +38,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--start-row", default="MSFT")
     s.add_argument("--tz", default="UTC")
 
+    s = sub.add_parser("clean-trades", help="split trades into clean and quarantined tables")
+    s.add_argument("cells")
+    s.add_argument("out")
+
     for name, text in (
         ("inverted-index", "citation text -> 'cited<TAB>citing_list' lines"),
         ("citation-counts", "citation text -> 'cited<TAB>n_citations' lines"),
@@ -45,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
         ("citation-ranking", "citation text -> 'cited<TAB>n_citations' lines in rank order"),
         ("sort-by-key", "citation text -> counts in one file, ascending cited"),
         ("rank-counts", "'key<TAB>count' part files -> lines by count descending"),
+        ("word-totals", "'words<TAB>count' part files -> 'word<TAB>total' lines"),
     ):
         s = sub.add_parser(name, help=text + " (refuses an existing output)")
         s.add_argument("inputs")
@@ -101,6 +106,11 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
         citations.sort_by_key_job(spark, args.inputs, args.out)
     elif job == "rank-counts":
         citations.rank_counts_job(spark, args.inputs, args.out)
+    elif job == "word-totals":
+        citations.word_totals_job(spark, args.inputs, args.out)
+    elif job == "clean-trades":
+        for row in markets.clean_trades_job(spark, args.cells, args.out).orderBy("reason").collect():
+            print(f"{row.reason}\t{row.n_trades}")
     elif job == "compact-cells":
         maintenance.compact_cells_job(spark, args.source, args.target)
     elif job == "merge-late-cells":

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.keys import cut_at_first
 from tessera.operators import citations as X
 from tessera.operators import ordering as O
+from tessera.operators import patents as P
+from tessera.operators.custom import MapFn, ReduceFn
 from tessera.sources.sequence import read_sequence_file, write_sequence_file
 from tessera.sources.store import scratch_path
 from tessera.sources.text import read_kv_text, read_lines_table, read_text_lines, write_kv_text
@@ -91,6 +94,20 @@ def citation_gap_histogram(spark: SparkSession, tables: str) -> DataFrame:
     return X.citation_gap_histogram(_citations(spark, tables), bucket=100_000)
 
 
+def _patents(spark: SparkSession, tables: str) -> DataFrame:
+    return spark.read.schema("patent BIGINT, granted DATE, tech_class STRING").parquet(f"{tables}/patents.parquet")
+
+
+def citation_gaps_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """How far back patents cite, per grant year of the citing patent."""
+    return P.gaps_by_year(P.citation_numbers(_citations(spark, tables)), _patents(spark, tables))
+
+
+def patent_indicators(spark: SparkSession, tables: str) -> DataFrame:
+    """Citation counts, generality and originality of every registered patent."""
+    return P.patent_indicators(P.citation_numbers(_citations(spark, tables)), _patents(spark, tables))
+
+
 def sample_edges(spark: SparkSession, tables: str) -> DataFrame:
     return X.sample_edges(cite_edges(spark, tables), fraction=0.1, seed=42)
 
@@ -113,7 +130,6 @@ def sort_by_key(spark: SparkSession, tables: str) -> DataFrame:
 
 def count_records(spark: SparkSession, tables: str) -> DataFrame:
     """count_lines as (key, n, file, byte_offset): text before the first tab and its integer count."""
-    from tessera.functions.keys import cut_at_first
     from tessera.functions.numbers import strict_int
 
     lines = read_lines_table(spark, f"{tables}/count_lines.parquet")
@@ -191,7 +207,6 @@ def rank_counts_job(spark: SparkSession, inputs: str, out: str) -> None:
     The ordered lines go to one file per range partition; part-00000 holds the
     highest counts and the parts concatenate in rank order.
     """
-    from tessera.functions.keys import cut_at_first
     from tessera.functions.numbers import strict_int
 
     lines = read_text_lines(spark, inputs)
@@ -295,6 +310,53 @@ def user_map_reduce_job(spark: SparkSession, tables: str) -> DataFrame:
     return run_reduce(ones, ["cited"], summed, schema, combine=lambda k, p: summed(k, p.rename(columns={"n_citations": "one"})), combine_schema=schema)
 
 
+def text_map_reduce_job(
+    spark: SparkSession, inputs: str, out: str, mapper: MapFn, reducer: ReduceFn, sep: str = "\t", combine: ReduceFn | None = None
+) -> None:
+    """Run a user map and a user reduce from text files at ``inputs`` to text files at ``out``.
+
+    Lines are cut at their first ``sep`` into text columns ``key`` and
+    ``value`` ('' without one). ``mapper`` gets batches of these and returns
+    any number of (key, value) rows. ``reducer`` gets ``(key,)`` and all values
+    of that key, and returns rows of the same two columns, which are written
+    as 'key<TAB>value' lines. With ``combine``, ``reducer`` runs on the
+    values of each batch first and ``combine`` on its results, which spreads
+    out frequent keys. An existing output path and any failing stage raise.
+    """
+    from tessera.operators.custom import map_records as run_map
+    from tessera.operators.custom import reduce_groups as run_reduce
+
+    key, value = cut_at_first(F.col("line"), sep)
+    records = read_text_lines(spark, inputs, line_sep="\n").select(key.alias("key"), value.alias("value"))
+    schema = "key STRING, value STRING"
+    write_kv_text(run_reduce(run_map(records, mapper, schema), ["key"], reducer, schema, combine=combine), out)
+
+
+def word_totals_job(spark: SparkSession, inputs: str, out: str) -> None:
+    """'words<TAB>count' files in, 'word<TAB>total' lines out: each word's sum over the lines that hold it.
+
+    Words are separated by single spaces. A count that is no 64-bit integer
+    in ASCII digits fails the job, and so does a total beyond 64 bits.
+    """
+    import re
+
+    import pandas as pd
+
+    def whole(text: str) -> int:
+        if not re.fullmatch("[+-]?[0-9]+", text) or not -(2**63) <= int(text) < 2**63:
+            raise ValueError(f"not a 64-bit integer: {text!r}")
+        return int(text)
+
+    def words(batch: pd.DataFrame) -> pd.DataFrame:
+        split = batch.assign(key=batch["key"].str.split(" ")).explode("key")
+        return split[split["key"] != ""]
+
+    def total(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"key": [key[0]], "value": [str(sum(map(whole, rows["value"])))]})
+
+    text_map_reduce_job(spark, inputs, out, words, total, combine=total)
+
+
 # The ranking command recorded for the count files: reorder by field 2, numerically, descending.
 RANKING_COMMAND = "sort -r -nk 2"
 

@@ -91,3 +91,35 @@ REVERSED_EDGES_SQL = _WITH + "\nSELECT value AS key, key AS value FROM cites"
 
 LINES_AND_KEYS_PER_VALUE_SQL = _WITH + """
 SELECT value, count(*) AS n_lines, count(DISTINCT key) AS n_keys FROM cites GROUP BY value"""
+
+_NUMBERS = _WITH + """,
+numbers AS (SELECT CAST(key AS INTEGER) AS citing, CAST(value AS INTEGER) AS cited FROM cites)"""
+
+CITATION_GAPS_BY_YEAR_SQL = _NUMBERS + """
+SELECT CAST(year(granted) AS INTEGER) AS citing_year,
+       CAST(floor((citing::BIGINT - cited) / 100000.0) AS BIGINT) * 100000 AS gap_from, count(*) AS n_lines
+FROM numbers LEFT JOIN patents ON patent = citing GROUP BY 1, 2"""
+
+PATENT_INDICATORS_SQL = _NUMBERS + """,
+links AS (SELECT DISTINCT citing, cited FROM numbers WHERE citing <> cited),
+received AS (
+  SELECT l.cited AS patent, count(*) AS n, count(*) FILTER (WHERE date_diff('day', b.granted, a.granted) BETWEEN 0 AND 1825) AS n5
+  FROM links l LEFT JOIN patents a ON a.patent = l.citing LEFT JOIN patents b ON b.patent = l.cited GROUP BY 1
+),
+made AS (SELECT citing AS patent, count(*) AS n FROM links GROUP BY 1),
+ends AS (
+  SELECT 'g' AS kind, l.cited AS patent, tech_class FROM links l JOIN patents p ON p.patent = l.citing
+  UNION ALL SELECT 'o', l.citing, tech_class FROM links l JOIN patents p ON p.patent = l.cited
+),
+classes AS (SELECT kind, patent, tech_class, count(*) AS n FROM ends WHERE tech_class IS NOT NULL GROUP BY ALL),
+spread AS (SELECT kind, patent, 1 - sum(n * n) / pow(sum(n), 2) AS s FROM classes GROUP BY ALL)
+SELECT p.patent, coalesce(r.n, 0) AS n_citations, coalesce(m.n, 0) AS n_references,
+       CASE WHEN p.granted IS NOT NULL THEN coalesce(r.n5, 0) END AS n_citations_5y, g.s AS generality, o.s AS originality
+FROM patents p LEFT JOIN received r ON r.patent = p.patent LEFT JOIN made m ON m.patent = p.patent
+LEFT JOIN spread g ON g.patent = p.patent AND g.kind = 'g' LEFT JOIN spread o ON o.patent = p.patent AND o.kind = 'o'"""
+
+WORD_TOTALS_SQL = r"""
+SELECT word, CAST(sum(n) AS BIGINT) AS total FROM (
+  SELECT unnest(string_split(substr(line, 1, strpos(line, chr(9)) - 1), ' ')) AS word,
+         CAST(substr(line, strpos(line, chr(9)) + 1) AS BIGINT) AS n FROM count_lines)
+WHERE word <> '' GROUP BY word"""

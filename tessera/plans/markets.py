@@ -8,12 +8,14 @@ cell source to an output path.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.functions.numbers import java_double_string
 from tessera.operators import cells as C
 from tessera.operators import ticks as T
+from tessera.operators import trade_context as N
 from tessera.sources.cells import read_cells
-from tessera.sources.store import publish_text, scratch_path
+from tessera.sources.store import publish_text, publish_tables, read_table, scratch_path
 from tessera.sources.text import bar_lines, kv_lines, read_kv_lines, write_bars_text
 
 START_ROW = "MSFT"
@@ -127,6 +129,16 @@ def approx_price_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return T.approx_price_quantiles(ticks)
 
 
+def trades_with_quotes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every trade with the quote in force before it."""
+    return N.trades_with_quotes(_cells(spark, tables))
+
+
+def return_correlations(spark: SparkSession, tables: str) -> DataFrame:
+    """Which instruments move together, by hourly returns."""
+    return N.return_correlations(_cells(spark, tables))
+
+
 # ---------------------------------------------------------------- sinks
 
 
@@ -182,6 +194,30 @@ def price_deltas_job(spark: SparkSession, cells: str, out: str, start_row: str =
     return publish_text(spark, kv_lines(deltas, "row_key", "delta"), out)
 
 
+def clean_trades_job(spark: SparkSession, cells: str, out: str) -> DataFrame:
+    """Split trades into the tables ``clean`` and ``quarantine`` of the next version at ``out``.
+
+    Clean trades have their price and volume, quarantined ones the typical
+    price around them and a reason. Returns the number of trades per reason
+    ('ok' for clean ones), counted in the written tables.
+    """
+    kept = scratch_path(spark, "screened-trades")
+    N.screened_trades(read_cells(spark, cells)).write.parquet(kept)
+    trades = spark.read.parquet(kept)
+    passing = trades.filter("reason is null").select("row_key", "ric", "epoch_s", "price", "volume")
+    failing = trades.filter("reason is not null").select("row_key", "ric", "epoch_s", "price", "typical", "reason")
+    publish_tables(spark, {"clean": passing, "quarantine": failing}, out)
+    ok = read_table(spark, out, "clean").select(F.lit("ok").alias("reason"))
+    return ok.unionByName(read_table(spark, out, "quarantine").select("reason")).groupBy("reason").agg(F.count(F.lit(1)).alias("n_trades"))
+
+
+def quarantined_trades(spark: SparkSession, tables: str) -> DataFrame:
+    """Trades without a usable price or far from their neighbours, with the reason."""
+    out = scratch_path(spark, "clean-trades")
+    clean_trades_job(spark, f"{tables}/tas_cells.parquet", out)
+    return read_table(spark, out, "quarantine")
+
+
 # ---------------------------------------------------------------- models
 
 

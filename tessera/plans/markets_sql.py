@@ -283,3 +283,65 @@ SELECT row_key, qualifier, version,
           ELSE ((u & 4503599627370495) + 4503599627370496)::DOUBLE * pow(2.0, ((u >> 52) & 2047)::INT - 1075)
      END) END AS num
 FROM bits"""
+
+_USABLE = "CASE WHEN num > 0 AND num < 'inf'::DOUBLE THEN num END"
+
+TRADES_WITH_QUOTES_SQL = (
+    "WITH "
+    + _TICK_CELLS.format(qualifiers="'TRDPRC_1', 'BID', 'ASK'", start_row="", source=_STORED)
+    + f""",
+r AS (
+  SELECT row_key, ric, epoch_s, floor(epoch_s / 86400) AS day,
+         max({_USABLE}) FILTER (WHERE qualifier = 'TRDPRC_1') AS price,
+         max({_USABLE}) FILTER (WHERE qualifier = 'BID') AS bid, max({_USABLE}) FILTER (WHERE qualifier = 'ASK') AS ask
+  FROM dec GROUP BY ALL
+),
+q AS (
+  SELECT ric, day, epoch_s, arg_max(struct_pack(b := bid, a := ask), row_key) AS q FROM r
+  WHERE bid IS NOT NULL AND ask IS NOT NULL GROUP BY ALL
+),
+t AS (SELECT * FROM r WHERE price IS NOT NULL),
+j AS (
+  SELECT t.row_key, t.ric, t.epoch_s, t.price, q.epoch_s AS quote_epoch_s, q.q.b AS bid, q.q.a AS ask
+  FROM t ASOF LEFT JOIN q ON t.ric = q.ric AND t.day = q.day AND t.epoch_s > q.epoch_s
+)
+SELECT *, 2 * abs(price - (bid + ask) / 2) AS effective_spread,
+       CASE WHEN price > (bid + ask) / 2 THEN 'buy' WHEN price < (bid + ask) / 2 THEN 'sell' WHEN bid IS NOT NULL THEN 'mid' END AS side
+FROM j"""
+)
+
+QUARANTINED_TRADES_SQL = (
+    "WITH "
+    + _TICK_CELLS.format(qualifiers=_PV, start_row="", source=_STORED)
+    + """,
+r AS (
+  SELECT row_key, ric, epoch_s, max(num) FILTER (WHERE qualifier = 'TRDPRC_1') AS price FROM dec GROUP BY ALL
+),
+ok AS (SELECT *, floor(epoch_s / 86400) AS day FROM r WHERE price > 0 AND price < 'inf'::DOUBLE),
+near AS (
+  SELECT *, list(price) OVER (w ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS before,
+         list(price) OVER (w ROWS BETWEEN 1 FOLLOWING AND 10 FOLLOWING) AS after
+  FROM ok WINDOW w AS (PARTITION BY ric, day ORDER BY epoch_s, row_key)
+),
+typical AS (
+  SELECT row_key, ric, epoch_s, price, list_median(list_concat(coalesce(before, []), coalesce(after, []))) AS typical FROM near
+)
+SELECT *, 'outlier' AS reason FROM typical WHERE abs(price - typical) > 0.05 * typical
+UNION ALL
+SELECT row_key, ric, epoch_s, price, NULL, 'no_price' FROM r
+WHERE price IS NULL OR NOT (price > 0 AND price < 'inf'::DOUBLE)"""
+)
+
+RETURN_CORRELATIONS_SQL = (
+    "WITH "
+    + _TICK_CELLS.format(qualifiers=_P, start_row="", source=_STORED)
+    + """,
+h AS (
+  SELECT ric, CAST(floor(epoch_s / 3600) AS BIGINT) AS hour, arg_max(num, struct_pack(e := epoch_s, k := row_key)) AS c
+  FROM dec WHERE num > 0 AND num < 'inf'::DOUBLE GROUP BY ALL
+),
+x AS (SELECT h.ric, h.hour, h.c / p.c - 1 AS r FROM h JOIN h p ON p.ric = h.ric AND p.hour = h.hour - 1)
+SELECT a.ric AS ric_a, b.ric AS ric_b, count(*) AS n_hours,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
+FROM x a JOIN x b ON a.hour = b.hour AND a.ric < b.ric GROUP BY ALL HAVING count(*) >= 2"""
+)

@@ -65,7 +65,7 @@ def _norm(v):
     return ("s", v)
 
 
-def duck_rows(tables: str, sql: str, names=("tas_cells", "tas_late", "cite_lines", "count_lines")):
+def duck_rows(tables: str, sql: str, names=("tas_cells", "tas_late", "cite_lines", "count_lines", "patents")):
     import duckdb
 
     con = duckdb.connect()

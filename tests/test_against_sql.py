@@ -12,6 +12,9 @@ CASES = [
     (markets.minute_bars, markets_sql.MINUTE_BARS_SQL),
     (markets.vwap_bars, markets_sql.VWAP_BARS_SQL),
     (markets.quote_spreads, markets_sql.QUOTE_SPREADS_SQL),
+    (markets.trades_with_quotes, markets_sql.TRADES_WITH_QUOTES_SQL),
+    (markets.quarantined_trades, markets_sql.QUARANTINED_TRADES_SQL),
+    (markets.return_correlations, markets_sql.RETURN_CORRELATIONS_SQL),
     (markets.hour_bars, markets_sql.HOUR_BARS_SQL),
     (markets.day_bars, markets_sql.DAY_BARS_SQL),
     (markets.start_row_minute_bars, markets_sql.START_ROW_MINUTE_BARS_SQL),
@@ -33,6 +36,8 @@ CASES = [
     (markets.sink_null, markets_sql.BAR_COUNT_SQL),
     (markets.decode_cell_values, markets_sql.DECODED_CELLS_SQL),
     (citations.two_hop_citers, citations_sql.TWO_HOP_CITERS_SQL),
+    (citations.citation_gaps_by_year, citations_sql.CITATION_GAPS_BY_YEAR_SQL),
+    (citations.patent_indicators, citations_sql.PATENT_INDICATORS_SQL),
     (citations.citation_gap_histogram, citations_sql.CITATION_GAP_HISTOGRAM_SQL),
     (maintenance.compacted_cells, markets_sql.COMPACTED_CELLS_SQL),
     (maintenance.merged_late_cells, markets_sql.MERGED_CELLS_SQL),

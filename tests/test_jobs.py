@@ -15,7 +15,7 @@ import pytest
 from tessera.__main__ import run
 from tessera.sources.store import current_text_path, read_table, scratch_path
 
-from test_golden import CITATION_LINES, tick_cells
+from test_golden import CELL_SCHEMA, CITATION_LINES, be, tick_cells
 
 
 def local(path: str) -> str:
@@ -148,3 +148,29 @@ def test_incremental_counts_count_each_file_once_and_survive_failures(spark):
     with pytest.raises(Exception, match="cited number"):
         incremental_citation_counts_job(spark, lines, ["f3"], state)
     assert dict(stored_counts(spark, state).collect()) == {7: 3, 8: 1}
+
+
+def test_word_totals_job(spark):
+    # Made-up count lines: repeated words, doubled spaces, a signed count and one without words.
+    folder = write_text(spark, "term-counts", ["new york\t3", "york\t+04", "new  new\t-1", " \t9", "Øre\t5"])
+    out = local(scratch_path(spark, "totals"))
+    run(["word-totals", folder, out], spark)
+    assert sorted(read_lines(out)) == ["new\t1", "york\t7", "Øre\t5"]
+    with pytest.raises(Exception, match="already exists"):
+        run(["word-totals", folder, out], spark)
+    with pytest.raises(Exception, match="not a 64-bit integer"):
+        run(["word-totals", write_text(spark, "bad-counts", ["york\t1.5"]), local(scratch_path(spark, "never"))], spark)
+
+
+def test_clean_trades_job_keeps_every_trade_once(spark):
+    from tessera.plans.markets import clean_trades_job
+
+    # Made-up prices: one far off, one missing, one instrument with a single trade.
+    prices = [("A|1", 10.0), ("A|2", 10.1), ("A|61", 99.0), ("A|62", 10.2), ("A|130", 0.0), ("B|1", 500.0)]
+    rows = [(k, "TsData", "TRDPRC_1", 1, be(p)) for k, p in prices] + [("A|140", "TsData", "TRDVOL_1", 1, be(5.0))]
+    cells, out = scratch_path(spark, "cells"), scratch_path(spark, "clean-trades")
+    spark.createDataFrame(rows, CELL_SCHEMA).write.parquet(cells)
+    assert dict(clean_trades_job(spark, cells, out).collect()) == {"ok": 4, "outlier": 1, "no_price": 2}
+    bad = {r.row_key: (r.reason, r.typical) for r in read_table(spark, out, "quarantine").collect()}
+    assert bad == {"A|61": ("outlier", 10.1), "A|130": ("no_price", None), "A|140": ("no_price", None)}
+    assert {r.row_key for r in read_table(spark, out, "clean").collect()} == {"A|1", "A|2", "A|62", "B|1"}
