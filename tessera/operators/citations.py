@@ -12,6 +12,8 @@ is pre-counted on every task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -188,6 +190,13 @@ def line_problem(line: str = "line", sep: str = ",", marker: str = HEADER_MARKER
     )
 
 
-def sample_edges(edges: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each line independently with probability ``fraction`` (Bernoulli sampling)."""
-    return edges.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_edges(
+    edges: DataFrame, fraction: float = 0.01, seed: int = 42, line_id: Sequence[str] = ("file", "byte_offset")
+) -> DataFrame:
+    """Keep each line independently with probability ``fraction``.
+
+    A hash of the seed and the columns that identify a line decides, so the
+    same lines are kept however the table is split into files and tasks.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *line_id), 11)
+    return edges.filter(draw < F.lit(fraction) * F.lit(float(1 << 53)))

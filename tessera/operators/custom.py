@@ -93,7 +93,7 @@ def reduce_groups(
 
     def combine_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = [fn(k if isinstance(k, tuple) else (k,), g) for k, g in batch.groupby(keys, sort=False)]
+            parts = [fn(k if isinstance(k, tuple) else (k,), g) for k, g in batch.groupby(keys, sort=False, dropna=False)]
             if parts:
                 yield pd.concat(parts, ignore_index=True)
 

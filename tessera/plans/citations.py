@@ -209,7 +209,7 @@ def rank_counts_job(spark: SparkSession, inputs: str, out: str) -> None:
     """
     from tessera.functions.numbers import strict_int
 
-    lines = read_text_lines(spark, inputs)
+    lines = read_text_lines(spark, inputs, line_sep="\n")
     key, n = cut_at_first(F.col("line"), "\t")
     checked = F.when(F.instr(F.col("line"), "\t") > 0, strict_int(n, "bigint", "count")).otherwise(
         F.raise_error(F.concat(F.lit("no tab in count line: "), F.col("line")))

@@ -143,21 +143,14 @@ def return_correlations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sink_null(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the full minute bars into the no-op sink and report how many bars there were.
+    """Compute the full minute bars, discard them and report how many there were.
 
-    The bars are kept (memory, spilling to disk) while the no-op write
-    computes every column with its failure rules; the count then reads the
-    kept rows instead of computing them again. Nothing is written anywhere.
+    One pass counts the bars and folds a hash of all their columns, so every
+    column is computed with its failure rules while no bar is kept or written.
     """
-    from pyspark import StorageLevel
-
-    bars = minute_bars(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bars.write.format("noop").mode("append").save()
-        n = bars.count()
-    finally:
-        bars.unpersist()
-    return spark.createDataFrame([(n,)], "n_rows BIGINT")
+    bars = minute_bars(spark, tables)
+    n_rows, _ = bars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*bars.columns))).first()
+    return spark.createDataFrame([(n_rows,)], "n_rows BIGINT")
 
 
 def sink_bars_text(spark: SparkSession, tables: str) -> DataFrame:

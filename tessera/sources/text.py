@@ -27,8 +27,11 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str], line_sep: s
 
 
 def read_kv_text(spark: SparkSession, paths: str | Sequence[str], sep: str = ",") -> DataFrame:
-    """Key/value text: each line cut at its first ``sep`` into (key, value), '' if absent."""
-    lines = read_text_lines(spark, paths)
+    """Key/value text: each line cut at its first ``sep`` into (key, value), '' if absent.
+
+    Lines end at a line feed alone, so a carriage return is part of its line.
+    """
+    lines = read_text_lines(spark, paths, line_sep="\n")
     key, value = cut_at_first(F.col("line"), sep)
     return lines.select(key.alias("key"), value.alias("value"))
 

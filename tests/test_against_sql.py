@@ -6,7 +6,7 @@ import pytest
 
 from tessera.plans import citations, citations_sql, maintenance, markets, markets_sql
 
-from conftest import assert_same_rows, duck_rows
+from comparison import assert_same_rows, duck_rows
 
 CASES = [
     (markets.minute_bars, markets_sql.MINUTE_BARS_SQL),

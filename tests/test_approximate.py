@@ -8,7 +8,7 @@ import pytest
 
 from tessera.plans import citations, markets
 
-from conftest import duck_rows
+from comparison import duck_rows
 
 EDGES = """
 WITH e AS (

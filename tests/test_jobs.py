@@ -13,6 +13,7 @@ import sys
 import pytest
 
 from tessera.__main__ import run
+from tessera.plans import citations
 from tessera.sources.store import current_text_path, read_table, scratch_path
 
 from test_golden import CELL_SCHEMA, CITATION_LINES, be, tick_cells
@@ -174,3 +175,26 @@ def test_clean_trades_job_keeps_every_trade_once(spark):
     bad = {r.row_key: (r.reason, r.typical) for r in read_table(spark, out, "quarantine").collect()}
     assert bad == {"A|61": ("outlier", 10.1), "A|130": ("no_price", None), "A|140": ("no_price", None)}
     assert {r.row_key for r in read_table(spark, out, "clean").collect()} == {"A|1", "A|2", "A|62", "B|1"}
+
+
+def test_sort_by_key_job_writes_one_file_in_numeric_order(spark):
+    inputs = write_text(spark, "cites", CITATION_LINES)
+    out = local(scratch_path(spark, "by-key"))
+    citations.sort_by_key_job(spark, inputs, out)
+    assert len(glob.glob(os.path.join(out, "part-*"))) == 1
+    assert read_lines(out) == ["7\t3", "8\t2", "9\t1", "10\t2"]
+
+
+def test_citation_ranking_job_writes_lines_in_rank_order(spark):
+    inputs = write_text(spark, "cites", CITATION_LINES)
+    out = local(scratch_path(spark, "ranking"))
+    citations.citation_ranking_job(spark, inputs, out)
+    assert read_lines(out) == ["7\t3", "8\t2", "10\t2", "9\t1"]
+
+
+def test_index_job_keeps_carriage_returns_in_their_line(spark):
+    inputs = write_text(spark, "cites", ["2\rx,7", "3,7\r"])
+    out = local(scratch_path(spark, "index"))
+    citations.inverted_index_job(spark, inputs, out)
+    written = b"".join(open(f, "rb").read() for f in sorted(glob.glob(os.path.join(out, "part-*"))))
+    assert sorted(written.split(b"\n")[:-1]) == [b"7\t2\rx", b"7\r\t3"]

@@ -102,3 +102,21 @@ def test_watermarked_bars_drop_cells_after_their_minute_closes(spark):
     assert bars[60] == (1.0, 1.0, 1)
     assert bars[3600] == (2.0, 2.0, 1)
     assert 7200 not in bars
+
+
+def test_reduce_groups_keeps_null_keys(spark):
+    rows = spark.createDataFrame([("a", 1), (None, 2), (None, 3), ("a", 4)], "k string, n bigint").repartition(2)
+
+    def total(key, group):
+        return pd.DataFrame({"k": [key[0] if isinstance(key[0], str) else None], "n": [int(group["n"].sum())]})
+
+    for combine in (None, total):
+        found = U.reduce_groups(rows, ["k"], total, "k string, n bigint", combine=combine)
+        assert {tuple(r) for r in found.collect()} == {("a", 5), (None, 5)}
+
+
+def test_sample_does_not_depend_on_the_layout(spark):
+    lines = spark.range(4000).selectExpr("'f' as file", "id as byte_offset", "'1' as key", "'2' as value")
+    few, many = (X.sample_edges(lines.repartition(n), 0.25).select("byte_offset") for n in (1, 7))
+    assert few.exceptAll(many).isEmpty() and many.exceptAll(few).isEmpty()
+    assert 800 < few.count() < 1200
