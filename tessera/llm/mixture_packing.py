@@ -16,8 +16,10 @@ next, and nothing is padded in between.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,15 +30,18 @@ from pyspark.sql import functions as F
 from tessera.llm.staging import read_table, staged
 
 _REMEMBERED = 1_000_000
+#: Latin and Cyrillic letters, which have one lower-case form each, and perhaps a mark.
+_SIMPLE = re.compile("([a-zA-ZÀ-ÖØ-öø-ÿЀ-џ]+)([.,;:!?]?)")
 _TOKENS = "source string, task int, ahead bigint, doc_tokens bigint, ids binary"
 
 
 class WordTokens(dict):
-    """Token ids of words as packed integers, by a tokenizer whose tokens never span white space.
+    """Token ids of words as packed integers, by a lower-case tokenizer whose tokens never span white space.
 
     Words are what stands between plain spaces and line feeds. Each is encoded
-    once and remembered, up to a fixed number. Strings that spell a special
-    token are ordinary text.
+    once and remembered, up to a fixed number. Of simple words only the
+    lower-case letters are encoded, as one mark after a letter is a token of its
+    own. Strings that spell a special token are ordinary text.
     """
 
     def __init__(self, path: str):
@@ -49,21 +54,31 @@ class WordTokens(dict):
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
+        simple = _SIMPLE.fullmatch(word)
+        if simple and (simple[2] or simple[1] != simple[1].lower()):
+            ids = self[simple[1].lower()] + (self[simple[2]] if simple[2] else b"")
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
+        if len(self) < _REMEMBERED:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         return b"".join([self[word] for word in text.replace("\n", " ").split(" ")])
 
 
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """The tokenizer file's ``WordTokens``, shared by all tasks that one process runs."""
+    return WordTokens(path)
+
+
 def queued_tokens(docs: DataFrame, path: str, end_id: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
     """Each document's tokens with ``ahead``, the tokens of its source before it in its task."""
     kind = docs.schema[id_col].dataType.simpleString()
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, task, queued = WordTokens(path), TaskContext.get().partitionId(), {}
+        words, task, queued = word_tokens(path), TaskContext.get().partitionId(), {}
         end = np.array([end_id], words.kind).tobytes()
         for frame in frames:
             ids = [words.encode(text) + end for text in frame["text"]]
@@ -161,7 +176,7 @@ def pack_mixture(
     ``keep_ids`` adds the tokens as little-endian 32-bit integers.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    kind = WordTokens(path).kind
+    kind = word_tokens(path).kind
     tokens = staged(queued_tokens(docs, path, end_id, id_col, text_col, source_col), "queued-tokens")
     before = Window.partitionBy("source").orderBy("task")
     sections = tokens.groupBy("source", "task").agg(F.sum("doc_tokens").alias("n"))
