@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import cut_at_first
@@ -142,6 +142,40 @@ def index_from_pair_counts(per_pair: DataFrame, sep: str = ",") -> DataFrame:
     return lists.select(F.col("value").alias("cited"), F.array_join(expanded, sep).alias("citing_list"))
 
 
+def inverted_index_blocks(edges: DataFrame, block_size: int = 128, sep: str = ",") -> DataFrame:
+    """The inverted index in blocks: (cited, block_no, first_citing, last_citing, n_citing, citing_list).
+
+    Every value's keys, sorted by bytes with repeats kept and empty ones removed,
+    are cut into blocks of ``block_size``; a search reads only the blocks whose
+    first and last key enclose it. Keys are placed by a range partitioning over
+    (value, key), so those of a hot value are sorted and counted by many tasks.
+    Only a value that began in an earlier partition needs to know how many keys
+    came before, which is one value per partition at most.
+    """
+    counts = edges.filter(F.col("key") != "").groupBy("value", "key").agg(F.count(F.lit(1)).alias("n"))
+    # Range bounds are sampled and can differ between runs, so the placed rows are written once.
+    counts = counts.repartitionByRange("value", "key").withColumn("_part", F.spark_partition_id()).checkpoint()
+    parts = counts.groupBy("value", "_part").agg(F.sum("n").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy("value").orderBy("_part")) - F.col("_n")
+    parts = parts.select("value", "_part", before.alias("_before")).filter("_before > 0")
+    within = F.sum("n").over(Window.partitionBy("value", "_part").orderBy("key")) - F.col("n")
+    placed = counts.withColumn("_at", within).join(F.broadcast(parts), ["value", "_part"], "left")
+    placed = placed.withColumn("_at", F.col("_at") + F.coalesce("_before", F.lit(0)))
+    # A key that is repeated often can fill several blocks.
+    placed = placed.withColumn("block_no", F.explode(F.expr(f"sequence(_at div {block_size}, (_at + n - 1) div {block_size})")))
+    inside = F.expr(f"least(_at + n, (block_no + 1) * {block_size}) - greatest(_at, block_no * {block_size})")
+    blocks = placed.groupBy("value", "block_no").agg(
+        F.min("key").alias("first_citing"),
+        F.max("key").alias("last_citing"),
+        F.sum(inside).alias("n_citing"),
+        F.sort_array(F.collect_list(F.struct("key", inside.cast("int").alias("n")))).alias("_keys"),
+    )
+    keys = F.flatten(F.transform("_keys", lambda x: F.array_repeat(x["key"], x["n"])))
+    return blocks.select(
+        F.col("value").alias("cited"), "block_no", "first_citing", "last_citing", "n_citing", F.array_join(keys, sep).alias("citing_list")
+    )
+
+
 def cocitation_pairs(edges: DataFrame, min_count: int = 2) -> DataFrame:
     """Pairs of cited integers cited together by at least ``min_count`` citing keys.
 

@@ -62,6 +62,11 @@ def inverted_index(spark: SparkSession, tables: str) -> DataFrame:
     return X.inverted_index(cite_edges(spark, tables))
 
 
+def inverted_index_blocks(spark: SparkSession, tables: str) -> DataFrame:
+    """The inverted index in sorted blocks of up to 128 citing patents."""
+    return X.inverted_index_blocks(cite_edges(spark, tables))
+
+
 def citing_counts(spark: SparkSession, tables: str) -> DataFrame:
     return X.citing_counts(_citations(spark, tables))
 
@@ -396,6 +401,13 @@ def two_hop_citers(spark: SparkSession, tables: str) -> DataFrame:
     return two_hop(_int_edges(spark, tables))
 
 
+def citation_path_weights(spark: SparkSession, tables: str) -> DataFrame:
+    """Every citation of an older patent with the number of citation paths that use it."""
+    from tessera.operators.citation_paths import path_weights
+
+    return path_weights(P.citation_numbers(_citations(spark, tables)))
+
+
 def citation_link_prediction(spark: SparkSession, tables: str) -> DataFrame:
     """Unlinked patent pairs two hops apart, scored by how likely one cites the other."""
     from tessera.operators.graph import simple_edges

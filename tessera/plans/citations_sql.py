@@ -36,6 +36,13 @@ INVERTED_INDEX_SQL = _WITH + """
 SELECT value AS cited,
        coalesce(string_agg(key, ',' ORDER BY key) FILTER (WHERE key <> ''), '') AS citing_list
 FROM edges GROUP BY value"""
+INVERTED_INDEX_BLOCKS_SQL = _WITH + """,
+placed AS (
+  SELECT value, key, (row_number() OVER (PARTITION BY value ORDER BY key) - 1) // 128 AS block_no FROM edges WHERE key <> ''
+)
+SELECT value AS cited, block_no, min(key) AS first_citing, max(key) AS last_citing, count(*) AS n_citing,
+       string_agg(key, ',' ORDER BY key) AS citing_list
+FROM placed GROUP BY value, block_no"""
 COCITATION_PAIRS_SQL = _WITH + """,
 d AS (SELECT DISTINCT key, CAST(value AS INTEGER) AS cited FROM cites)
 SELECT a.cited AS cited_a, b.cited AS cited_b, count(*) AS n_citing

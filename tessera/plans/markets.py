@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import java_double_string
+from tessera.operators import activity as A
 from tessera.operators import cells as C
 from tessera.operators import ticks as T
 from tessera.operators import trade_context as N
@@ -139,6 +140,26 @@ def return_correlations(spark: SparkSession, tables: str) -> DataFrame:
     return N.return_correlations(_cells(spark, tables))
 
 
+def overlap_covariance(spark: SparkSession, tables: str) -> DataFrame:
+    """Which instruments move together, by all trades whose times overlap."""
+    return N.overlap_covariance(_cells(spark, tables))
+
+
+def price_dips(spark: SparkSession, tables: str) -> DataFrame:
+    """Sudden dips: prices that fall trade by trade and recover trade by trade."""
+    return N.price_dips(_cells(spark, tables))
+
+
+def volume_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """Bars that close after every 10,000 traded."""
+    return A.volume_bars(_cells(spark, tables))
+
+
+def trading_bursts(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs of trades without a pause of more than a minute."""
+    return A.trading_bursts(T.trade_ticks(_cells(spark, tables)))
+
+
 # ---------------------------------------------------------------- sinks
 
 

@@ -345,3 +345,64 @@ SELECT a.ric AS ric_a, b.ric AS ric_b, count(*) AS n_hours,
        CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
 FROM x a JOIN x b ON a.hour = b.hour AND a.ric < b.ric GROUP BY ALL HAVING count(*) >= 2"""
 )
+
+VOLUME_BARS_SQL = _ticks(_PV) + """,
+whole AS (
+  SELECT row_key, ric, epoch_s, price, CASE WHEN volume > 0 AND volume < 'inf'::DOUBLE THEN trunc(volume)::HUGEINT ELSE 0 END AS volume
+  FROM ticks
+),
+placed AS (
+  SELECT *, (sum(volume) OVER (PARTITION BY ric ORDER BY epoch_s, row_key ROWS UNBOUNDED PRECEDING) - volume) // 10000 AS bar_no
+  FROM whole
+)
+SELECT ric, bar_no::BIGINT AS bar_no, min(epoch_s) AS first_s, max(epoch_s) AS last_s,
+       arg_min(price, struct_pack(e := epoch_s, k := row_key)) AS "open",
+       coalesce(max(price) FILTER (WHERE NOT isnan(price)), max(price)) AS high,
+       coalesce(min(price) FILTER (WHERE NOT isnan(price)), min(price)) AS low,
+       arg_max(price, struct_pack(e := epoch_s, k := row_key)) AS "close",
+       sum(volume)::DOUBLE AS volume, count(*) AS n_ticks
+FROM placed GROUP BY ALL"""
+
+TRADING_BURSTS_SQL = _ticks(_PV) + """,
+gaps AS (
+  SELECT *, coalesce(epoch_s - lag(epoch_s) OVER (PARTITION BY ric ORDER BY epoch_s, row_key) > 60, true) AS paused FROM ticks
+),
+runs AS (SELECT *, sum(paused::INT) OVER (PARTITION BY ric ORDER BY epoch_s, row_key ROWS UNBOUNDED PRECEDING) AS run FROM gaps)
+SELECT ric, min(epoch_s) AS start_s, max(epoch_s) AS end_s, count(*) AS n_ticks, sum(volume) AS volume FROM runs GROUP BY ric, run"""
+
+_PRICED = (
+    "WITH "
+    + _TICK_CELLS.format(qualifiers=_P, start_row="", source=_STORED)
+    + """,
+priced AS (
+  SELECT row_key, ric, epoch_s, floor(epoch_s / 86400) AS day, num AS price FROM dec WHERE num > 0 AND num < 'inf'::DOUBLE
+)"""
+)
+
+OVERLAP_COVARIANCE_SQL = _PRICED + """,
+seconds AS (SELECT ric, day, epoch_s, arg_max(price, row_key) AS price FROM priced GROUP BY ALL),
+returns AS (
+  SELECT ric, day, lag(epoch_s) OVER w AS s, epoch_s AS e, price / lag(price) OVER w - 1 AS r
+  FROM seconds WINDOW w AS (PARTITION BY ric, day ORDER BY epoch_s)
+)
+SELECT a.ric AS ric_a, b.ric AS ric_b, count(*) AS n_overlaps, sum(a.r * b.r) AS covariance
+FROM returns a JOIN returns b ON a.day = b.day AND a.ric < b.ric AND a.s < b.e AND b.s < a.e GROUP BY ALL"""
+
+PRICE_DIPS_SQL = _PRICED + """,
+steps AS (SELECT *, lag(price) OVER (PARTITION BY ric, day ORDER BY epoch_s, row_key) AS last FROM priced),
+moves AS (
+  SELECT *, price > last AS up, lag(struct_pack(s := epoch_s, p := price)) OVER (PARTITION BY ric, day ORDER BY epoch_s, row_key) AS before
+  FROM steps WHERE last IS NULL OR price <> last
+),
+turns AS (
+  SELECT *, coalesce(up <> lag(up) OVER (PARTITION BY ric, day ORDER BY epoch_s, row_key), true) AS turned FROM moves WHERE up IS NOT NULL
+),
+runs AS (SELECT *, sum(turned::INT) OVER (PARTITION BY ric, day ORDER BY epoch_s, row_key ROWS UNBOUNDED PRECEDING) AS run FROM turns),
+legs AS (
+  SELECT ric, day, run, bool_and(up) AS up, arg_min(before, struct_pack(e := epoch_s, k := row_key)) AS b,
+         max(struct_pack(e := epoch_s, k := row_key, p := price)) AS f
+  FROM runs GROUP BY ALL
+)
+SELECT d.f.k AS row_key, d.ric, d.b.s AS start_s, d.f.e AS low_s, u.f.e AS end_s, d.b.p AS start_price, d.f.p AS low_price, u.f.p AS end_price
+FROM legs d JOIN legs u ON u.ric = d.ric AND u.day = d.day AND u.run = d.run + 1 AND u.up
+WHERE d.b.p - d.f.p >= 0.002 * d.f.p AND u.f.p - d.f.p >= 0.002 * d.f.p"""

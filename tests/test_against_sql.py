@@ -15,6 +15,10 @@ CASES = [
     (markets.trades_with_quotes, markets_sql.TRADES_WITH_QUOTES_SQL),
     (markets.quarantined_trades, markets_sql.QUARANTINED_TRADES_SQL),
     (markets.return_correlations, markets_sql.RETURN_CORRELATIONS_SQL),
+    (markets.overlap_covariance, markets_sql.OVERLAP_COVARIANCE_SQL),
+    (markets.price_dips, markets_sql.PRICE_DIPS_SQL),
+    (markets.volume_bars, markets_sql.VOLUME_BARS_SQL),
+    (markets.trading_bursts, markets_sql.TRADING_BURSTS_SQL),
     (markets.hour_bars, markets_sql.HOUR_BARS_SQL),
     (markets.day_bars, markets_sql.DAY_BARS_SQL),
     (markets.start_row_minute_bars, markets_sql.START_ROW_MINUTE_BARS_SQL),
@@ -61,6 +65,7 @@ CASES = [
     (citations.duplicate_edges, citations_sql.DUPLICATE_EDGES_SQL),
     (citations.approx_heavy_cited, citations_sql.HEAVY_CITED_SQL),
     (citations.inverted_index, citations_sql.INVERTED_INDEX_SQL),
+    (citations.inverted_index_blocks, citations_sql.INVERTED_INDEX_BLOCKS_SQL),
     (citations.cocitation_pairs, citations_sql.COCITATION_PAIRS_SQL),
     (citations.citation_ranking, citations_sql.CITATION_RANKING_SQL),
     (citations.top_cited, citations_sql.TOP_CITED_SQL),

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tessera.operators import graph
+from tessera.operators.citation_paths import path_weights
 from tessera.plans import citations
 
 
@@ -98,3 +99,45 @@ def test_unfinished_iterations_raise(spark):
     with pytest.raises(RuntimeError):
         graph.pagerank(chain, max_iter=8)
     assert {r.component for r in graph.connected_components(chain).collect()} == {0}
+
+
+def brute_force_paths(links: set) -> dict:
+    """Paths through every link, each path walked on its own."""
+    older = {(a, b) for a, b in links if b < a}
+    cites = defaultdict(list)
+    for a, b in older:
+        cites[a].append(b)
+    found, cited = defaultdict(int), {b for _, b in older}
+    waiting = [[a] for a in cites if a not in cited]
+    while waiting:
+        path = waiting.pop()
+        if path[-1] in cites:
+            waiting += [[*path, b] for b in cites[path[-1]]]
+        else:
+            for link in zip(path, path[1:]):
+                found[link] += 1
+    return found
+
+
+def test_path_weights_match_walked_paths(spark):
+    rng = np.random.default_rng(5)
+    numbers = [(int(a), int(b)) for a, b in rng.integers(0, 25, (70, 2))] + [(3, 3), (40, 39), (40, 39)]
+    rows = spark.createDataFrame(numbers, "citing int, cited int")
+    got = {(r.citing, r.cited): r.n_paths for r in path_weights(rows).collect()}
+    assert got == brute_force_paths(set(numbers))
+    assert path_weights(rows.filter("citing < 0")).collect() == []
+
+
+def test_path_weights_of_all_lines(spark, sf001, edges):
+    links = {(a, b) for a, b in edges if b < a}
+    into, out = defaultdict(int), defaultdict(int)
+    starts, ends = {a for a, _ in links} - {b for _, b in links}, {b for _, b in links} - {a for a, _ in links}
+    into.update(dict.fromkeys(starts, 1)), out.update(dict.fromkeys(ends, 1))
+    for a, b in sorted(links, reverse=True):
+        into[b] += into[a]
+    for a, b in sorted(links):
+        out[a] += out[b]
+    got = citations.citation_path_weights(spark, sf001).collect()
+    assert {(r.citing, r.cited): r.n_paths for r in got} == {(a, b): into[a] * out[b] for a, b in links}
+    leaving, reaching = (sum(r.n_paths for r in got if r[i] in s) for i, s in ((0, starts), (1, ends)))
+    assert leaving == reaching
