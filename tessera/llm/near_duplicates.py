@@ -194,20 +194,16 @@ def near_duplicate_groups(
 
     # The member with most subsets in common comes first; it settles nearly all sets.
     stars = groups.filter("first < set_id").groupBy(F.col("first").alias("a"), F.col("set_id").alias("b")).count()
-    best = stars.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
-    tested = staged(best, "tested-pairs")
-    links = staged(_similar(tested, texts, width, percent), "links")
-    for pairs in (stars.select("a", "b"), None):
-        component = connected_components(links.toDF("src", "dst"))
-        component = staged(component.toDF("set_id", "component"), "link-components")
-        if pairs is None:
-            pairs = _open_pairs(groups, component, sizes, percent)
-        else:
-            pairs = _across(pairs, component)
-        rest = staged(pairs.join(tested, ["a", "b"], "left_anti"), "open-pairs")
-        links = staged(links.union(_similar(rest, texts, width, percent)), "links")
-        tested = tested.union(rest)
-    component = connected_components(links.toDF("src", "dst")).toDF("set_id", "component")
+    pairs = stars.groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a")).select("a", "b")
+    component = texts.select(F.col("id").alias("set_id"), F.col("id").alias("component"))
+    tested = None
+    for step in ("best", "first", "open"):
+        if step != "best":
+            pairs = _across(stars, component) if step == "first" else _open_pairs(groups, component, sizes, percent)
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = staged(pairs, f"{step}-pairs")
+        tested = tested.union(pairs) if tested else pairs
+        component = staged(_linked(component, staged(_similar(pairs, texts, width, percent), "links")), "set-components")
     named = classes.join(component, "set_id", "left").select(
         "n_shingles", "sum", "xor", F.coalesce("component", "set_id").alias("component_id")
     )
@@ -218,21 +214,37 @@ def near_duplicate_groups(
 
 def _across(pairs: DataFrame, component: DataFrame) -> DataFrame:
     """The pairs whose ends are not in one component yet."""
-    ends = pairs.join(component.toDF("a", "_a"), "a", "left").join(component.toDF("b", "_b"), "b", "left")
-    return ends.filter(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
+    return _ends(pairs, component).select("a", "b")
+
+
+def _ends(pairs: DataFrame, component: DataFrame) -> DataFrame:
+    """``pairs`` with the components of both ends (src, dst) where they differ."""
+    ends = pairs.join(component.toDF("a", "src"), "a").join(component.toDF("b", "dst"), "b")
+    return ends.filter("src != dst")
+
+
+def _linked(component: DataFrame, links: DataFrame) -> DataFrame:
+    """The components once ``links`` join them up; whole components are followed, not their members."""
+    merged = connected_components(_ends(links, component).select("src", "dst").distinct()).toDF("component", "_merged")
+    return component.join(merged, "component", "left").select("set_id", F.coalesce("_merged", "component").alias("component"))
 
 
 def _open_pairs(groups: DataFrame, component: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets that share a subset but no component, and may be similar by size and sketch."""
-    members = groups.join(component, "set_id", "left").select("key", "set_id", F.coalesce("component", "set_id").alias("c"))
-    several = members.groupBy("key").agg(F.min("c").alias("least"), F.max("c").alias("most")).filter("least < most")
-    members = members.join(several.select("key"), "key", "left_semi")
+    """All pairs of sets that share a subset but no component, and may be similar by size and sketch.
+
+    Similar sets share many subsets. Subsets with the same first member are
+    taken together, so that a pair is not met once for each of them.
+    """
+    members = groups.join(component, "set_id").groupBy("first", "set_id", "component").agg(F.collect_list("key").alias("keys"))
+    several = members.groupBy("first").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    members = members.join(several.select("first"), "first", "left_semi")
     a = members.join(sizes.selectExpr("id as set_id", "n_shingles as n", *_SKETCH), "set_id")
     b = a.toDF(*(f"b_{c}" for c in a.columns))
     apart = " + ".join(f"bit_count({s} ^ b_{s})" for s in _SKETCH)
     # Similar sets share percent / (100 + percent) of both sizes at least, and differ in the rest.
-    may = F.expr(f"key = b_key and set_id < b_set_id and c != b_c and {apart} <= (n + b_n) * {100 - percent} div {100 + percent}")
-    return a.join(b, may & F.expr(f"100 * least(n, b_n) >= {percent} * greatest(n, b_n)")).selectExpr("set_id as a", "b_set_id as b").distinct()
+    may = F.expr(f"first = b_first and set_id < b_set_id and component != b_component and {apart} <= (n + b_n) * {100 - percent} div {100 + percent}")
+    may &= F.expr(f"100 * least(n, b_n) >= {percent} * greatest(n, b_n) and arrays_overlap(keys, b_keys)")
+    return a.join(b, may).selectExpr("set_id as a", "b_set_id as b").distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
