@@ -408,6 +408,27 @@ def citation_path_weights(spark: SparkSession, tables: str) -> DataFrame:
     return path_weights(P.citation_numbers(_citations(spark, tables)))
 
 
+def citation_reach(spark: SparkSession, tables: str) -> DataFrame:
+    """About how many patents build on each cited patent, directly or through others."""
+    from tessera.operators.citation_reach import citation_reach as reach
+
+    return reach(P.citation_numbers(_citations(spark, tables)))
+
+
+def citation_k_cores(spark: SparkSession, tables: str) -> DataFrame:
+    """How deep in mutually well-linked groups each patent lies."""
+    from tessera.operators.citation_groups import k_cores
+
+    return k_cores(P.citation_numbers(_citations(spark, tables)))
+
+
+def citation_communities(spark: SparkSession, tables: str) -> DataFrame:
+    """Patents grouped into communities that mostly cite each other."""
+    from tessera.operators.citation_groups import communities
+
+    return communities(P.citation_numbers(_citations(spark, tables)))
+
+
 def citation_link_prediction(spark: SparkSession, tables: str) -> DataFrame:
     """Unlinked patent pairs two hops apart, scored by how likely one cites the other."""
     from tessera.operators.graph import simple_edges

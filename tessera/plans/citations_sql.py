@@ -102,6 +102,8 @@ SELECT value, count(*) AS n_lines, count(DISTINCT key) AS n_keys FROM cites GROU
 _NUMBERS = _WITH + """,
 numbers AS (SELECT CAST(key AS INTEGER) AS citing, CAST(value AS INTEGER) AS cited FROM cites)"""
 
+CITATION_NUMBERS_SQL = _NUMBERS + "\nSELECT citing, cited FROM numbers"
+
 CITATION_GAPS_BY_YEAR_SQL = _NUMBERS + """
 SELECT CAST(year(granted) AS INTEGER) AS citing_year,
        CAST(floor((citing::BIGINT - cited) / 100000.0) AS BIGINT) * 100000 AS gap_from, count(*) AS n_lines

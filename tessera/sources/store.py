@@ -36,6 +36,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tessera-{name}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh shared path and read back: later steps neither repeat nor lose its work."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def filesystem(spark: SparkSession, path: str):
     """(Hadoop FileSystem, Path) for ``path``, for listing and markers on any cluster store."""
     jvm = spark.sparkContext._jvm
