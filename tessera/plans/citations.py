@@ -113,6 +113,11 @@ def patent_indicators(spark: SparkSession, tables: str) -> DataFrame:
     return P.patent_indicators(P.citation_numbers(_citations(spark, tables)), _patents(spark, tables))
 
 
+def technology_flows(spark: SparkSession, tables: str) -> DataFrame:
+    """Citations between technical classes, against what class sizes alone would give."""
+    return P.technology_flows(P.citation_numbers(_citations(spark, tables)), _patents(spark, tables))
+
+
 def sample_edges(spark: SparkSession, tables: str) -> DataFrame:
     return X.sample_edges(cite_edges(spark, tables), fraction=0.1, seed=42)
 

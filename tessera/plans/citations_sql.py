@@ -127,6 +127,19 @@ SELECT p.patent, coalesce(r.n, 0) AS n_citations, coalesce(m.n, 0) AS n_referenc
 FROM patents p LEFT JOIN received r ON r.patent = p.patent LEFT JOIN made m ON m.patent = p.patent
 LEFT JOIN spread g ON g.patent = p.patent AND g.kind = 'g' LEFT JOIN spread o ON o.patent = p.patent AND o.kind = 'o'"""
 
+TECHNOLOGY_FLOWS_SQL = _NUMBERS + """,
+links AS (
+  SELECT a.tech_class AS citing_class, b.tech_class AS cited_class, date_diff('day', b.granted, a.granted) AS days
+  FROM (SELECT DISTINCT citing, cited FROM numbers WHERE citing <> cited)
+  JOIN patents a ON a.patent = citing JOIN patents b ON b.patent = cited
+  WHERE a.tech_class IS NOT NULL AND b.tech_class IS NOT NULL
+)
+SELECT citing_class, cited_class, count(*) AS n_links,
+       count(*) * (SELECT count(*) FROM links)::DOUBLE / ((SELECT count(*) FROM links m WHERE m.citing_class = l.citing_class)
+         * (SELECT count(*) FROM links r WHERE r.cited_class = l.cited_class)) AS lift,
+       median(days)::DOUBLE AS median_days
+FROM links l GROUP BY citing_class, cited_class"""
+
 WORD_TOTALS_SQL = r"""
 SELECT word, CAST(sum(n) AS BIGINT) AS total FROM (
   SELECT unnest(string_split(substr(line, 1, strpos(line, chr(9)) - 1), ' ')) AS word,

@@ -135,6 +135,11 @@ def trades_with_quotes(spark: SparkSession, tables: str) -> DataFrame:
     return N.trades_with_quotes(_cells(spark, tables))
 
 
+def trading_costs(spark: SparkSession, tables: str) -> DataFrame:
+    """Spread paid and later move of the quotes per instrument and day."""
+    return N.trading_costs(_cells(spark, tables))
+
+
 def return_correlations(spark: SparkSession, tables: str) -> DataFrame:
     """Which instruments move together, by hourly returns."""
     return N.return_correlations(_cells(spark, tables))

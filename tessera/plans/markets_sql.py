@@ -286,7 +286,7 @@ FROM bits"""
 
 _USABLE = "CASE WHEN num > 0 AND num < 'inf'::DOUBLE THEN num END"
 
-TRADES_WITH_QUOTES_SQL = (
+_QUOTED_TRADES = (
     "WITH "
     + _TICK_CELLS.format(qualifiers="'TRDPRC_1', 'BID', 'ASK'", start_row="", source=_STORED)
     + f""",
@@ -304,11 +304,25 @@ t AS (SELECT * FROM r WHERE price IS NOT NULL),
 j AS (
   SELECT t.row_key, t.ric, t.epoch_s, t.price, q.epoch_s AS quote_epoch_s, q.q.b AS bid, q.q.a AS ask
   FROM t ASOF LEFT JOIN q ON t.ric = q.ric AND t.day = q.day AND t.epoch_s > q.epoch_s
+)"""
 )
+
+TRADES_WITH_QUOTES_SQL = _QUOTED_TRADES + """
 SELECT *, 2 * abs(price - (bid + ask) / 2) AS effective_spread,
        CASE WHEN price > (bid + ask) / 2 THEN 'buy' WHEN price < (bid + ask) / 2 THEN 'sell' WHEN bid IS NOT NULL THEN 'mid' END AS side
 FROM j"""
+
+TRADING_COSTS_SQL = _QUOTED_TRADES + """,
+m AS (
+  SELECT ric, floor(epoch_s / 86400) AS day, epoch_s + 300 AS until, price, (bid + ask) / 2 AS mid FROM j WHERE bid IS NOT NULL
+),
+later AS (
+  SELECT m.ric, m.day, m.price, m.mid, (q.q.b + q.q.a) / 2 AS later_mid
+  FROM m ASOF JOIN q ON m.ric = q.ric AND m.day = q.day AND m.until >= q.epoch_s
 )
+SELECT ric, DATE '1970-01-01' + day::INTEGER AS day, count(*) AS n_trades, avg(2 * abs(price - mid) / mid) AS effective,
+       avg(sign(price - mid) * 2 * (later_mid - mid) / mid) AS impact
+FROM later GROUP BY ric, day"""
 
 QUARANTINED_TRADES_SQL = (
     "WITH "

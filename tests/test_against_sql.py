@@ -13,6 +13,7 @@ CASES = [
     (markets.vwap_bars, markets_sql.VWAP_BARS_SQL),
     (markets.quote_spreads, markets_sql.QUOTE_SPREADS_SQL),
     (markets.trades_with_quotes, markets_sql.TRADES_WITH_QUOTES_SQL),
+    (markets.trading_costs, markets_sql.TRADING_COSTS_SQL),
     (markets.quarantined_trades, markets_sql.QUARANTINED_TRADES_SQL),
     (markets.return_correlations, markets_sql.RETURN_CORRELATIONS_SQL),
     (markets.overlap_covariance, markets_sql.OVERLAP_COVARIANCE_SQL),
@@ -42,6 +43,7 @@ CASES = [
     (citations.two_hop_citers, citations_sql.TWO_HOP_CITERS_SQL),
     (citations.citation_gaps_by_year, citations_sql.CITATION_GAPS_BY_YEAR_SQL),
     (citations.patent_indicators, citations_sql.PATENT_INDICATORS_SQL),
+    (citations.technology_flows, citations_sql.TECHNOLOGY_FLOWS_SQL),
     (citations.citation_gap_histogram, citations_sql.CITATION_GAP_HISTOGRAM_SQL),
     (maintenance.compacted_cells, markets_sql.COMPACTED_CELLS_SQL),
     (maintenance.merged_late_cells, markets_sql.MERGED_CELLS_SQL),
