@@ -61,3 +61,36 @@ def trading_bursts(ticks: DataFrame, gap_s: int = 60) -> DataFrame:
     return runs.groupBy("ric", "_run").agg(
         F.min("_from").alias("start_s"), F.max("_to").alias("end_s"), F.sum("_n").alias("n_ticks"), F.sum("_volume").alias("volume")
     ).drop("_run")
+
+
+def traded_minutes(cells: DataFrame) -> DataFrame:
+    """(ric, minute, first_s, last_s): the first and last second in which an instrument traded, per minute.
+
+    A trade is a row key with a price or volume cell, whatever its value.
+    """
+    trades = with_trade_key(market_cells(cells))
+    return trades.groupBy("ric", floor_bucket("epoch_s", 60).alias("minute")).agg(F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s"))
+
+
+def quiet_spells(minutes: DataFrame, min_idle: int = 30) -> DataFrame:
+    """(ric, quiet_from_s, resumed_s, idle_minutes): pauses of an instrument while its market went on.
+
+    ``minutes`` is what :func:`traded_minutes` returns, several rows per minute
+    allowed. A market is the part of the instrument code after its last '.'.
+    ``idle_minutes`` counts the minutes inside the pause in which anything on the
+    market traded; pauses with ``min_idle`` (1 or more) of them are returned.
+    ``resumed_s`` is NULL while the pause lasts. Windows hold one row per minute
+    of an instrument or market, never single trades.
+    """
+    market = F.when(F.contains("ric", F.lit(".")), F.substring_index("ric", ".", -1)).otherwise("")
+    minutes = minutes.groupBy("ric", "minute").agg(F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s"))
+    minutes = minutes.withColumn("market", market)
+    whole = Window.partitionBy("market")
+    active = minutes.select("market", "minute").distinct()
+    active = active.select("*", F.row_number().over(whole.orderBy("minute")).alias("nth"), F.count(F.lit(1)).over(whole).alias("n_active"))
+    following = Window.partitionBy("ric").orderBy("minute")
+    until = F.coalesce(F.lead("nth").over(following) - 1, F.col("n_active"))
+    pauses = minutes.join(active, ["market", "minute"]).select(
+        "ric", F.col("last_s").alias("quiet_from_s"), F.lead("first_s").over(following).alias("resumed_s"), (until - F.col("nth")).alias("idle_minutes")
+    )
+    return pauses.filter(F.col("idle_minutes") >= min_idle)

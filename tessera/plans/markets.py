@@ -160,6 +160,11 @@ def volume_bars(spark: SparkSession, tables: str) -> DataFrame:
     return A.volume_bars(_cells(spark, tables))
 
 
+def quiet_instruments(spark: SparkSession, tables: str) -> DataFrame:
+    """Pauses of an instrument of 30 minutes or more in which its market traded."""
+    return A.quiet_spells(A.traded_minutes(_cells(spark, tables)))
+
+
 def trading_bursts(spark: SparkSession, tables: str) -> DataFrame:
     """Runs of trades without a pause of more than a minute."""
     return A.trading_bursts(T.trade_ticks(_cells(spark, tables)))

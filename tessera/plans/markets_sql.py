@@ -324,6 +324,24 @@ SELECT ric, DATE '1970-01-01' + day::INTEGER AS day, count(*) AS n_trades, avg(2
        avg(sign(price - mid) * 2 * (later_mid - mid) / mid) AS impact
 FROM later GROUP BY ric, day"""
 
+QUIET_INSTRUMENTS_SQL = (
+    "WITH "
+    + _TICK_CELLS.format(qualifiers=_PV, start_row="", source=_STORED)
+    + """,
+t AS (
+  SELECT DISTINCT ric, epoch_s, floor(epoch_s / 60) AS minute, CASE WHEN contains(ric, '.') THEN string_split(ric, '.')[-1] ELSE '' END AS market
+  FROM kk
+),
+p AS (SELECT *, lead(epoch_s) OVER (PARTITION BY ric ORDER BY epoch_s) AS resumed_s FROM t),
+active AS (SELECT market, minute, row_number() OVER (PARTITION BY market ORDER BY minute) AS nth FROM (SELECT DISTINCT market, minute FROM t)),
+idle AS (
+  SELECT p.*, coalesce(b.nth - 1, (SELECT max(nth) FROM active m WHERE m.market = p.market)) - a.nth AS idle_minutes
+  FROM p JOIN active a ON a.market = p.market AND a.minute = p.minute
+  LEFT JOIN active b ON b.market = p.market AND b.minute = floor(p.resumed_s / 60)
+)
+SELECT ric, epoch_s AS quiet_from_s, resumed_s, idle_minutes FROM idle WHERE idle_minutes >= 30"""
+)
+
 QUARANTINED_TRADES_SQL = (
     "WITH "
     + _TICK_CELLS.format(qualifiers=_PV, start_row="", source=_STORED)

@@ -19,6 +19,7 @@ CASES = [
     (markets.overlap_covariance, markets_sql.OVERLAP_COVARIANCE_SQL),
     (markets.price_dips, markets_sql.PRICE_DIPS_SQL),
     (markets.volume_bars, markets_sql.VOLUME_BARS_SQL),
+    (markets.quiet_instruments, markets_sql.QUIET_INSTRUMENTS_SQL),
     (markets.trading_bursts, markets_sql.TRADING_BURSTS_SQL),
     (markets.hour_bars, markets_sql.HOUR_BARS_SQL),
     (markets.day_bars, markets_sql.DAY_BARS_SQL),
