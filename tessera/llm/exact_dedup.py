@@ -119,13 +119,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts: that with the largest id, as it was."""
-    digest = F.sha2(normalised(F.col(text_col)), 256)
+    digest = max(docs.columns, key=len) + "_digest"  # longer than any column, so it clashes with none
     keepers = build_index(docs, id_col, text_col).select(
         F.col("keep_id").alias("_keep_id"), F.col("text_sha256").alias("_sha256")
     )
-    keyed = docs.withColumn("_digest", digest)
-    same = keyed[id_col].eqNullSafe(keepers["_keep_id"]) & (keyed["_digest"] == keepers["_sha256"])
-    return keyed.join(keepers, same, "left_semi").dropDuplicates([id_col, "_digest"]).drop("_digest")
+    keyed = docs.withColumn(digest, F.sha2(normalised(F.col(text_col)), 256))
+    same = keyed[id_col].eqNullSafe(keepers["_keep_id"]) & (keyed[digest] == keepers["_sha256"])
+    return keyed.join(keepers, same, "left_semi").dropDuplicates([id_col, digest]).drop(digest)
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -49,3 +49,10 @@ def test_directory_gives_one_slot_to_a_full_key():
 def test_empty_table(no_docs):
     assert exact_duplicates(no_docs).collect() == []
     assert drop_exact_duplicates(no_docs).collect() == []
+
+
+def test_columns_with_any_name_are_kept(spark):
+    rows = [(1, "Same", "x", 1, 5), (2, "same", "y", 2, 6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _digest string, _keep_id int, _sha256 int")
+    found = drop_exact_duplicates(docs)
+    assert found.columns == docs.columns and [tuple(r) for r in found.collect()] == rows[1:]
