@@ -7,7 +7,8 @@ User functions work on pandas batches moved by Arrow, never row by row.
 - :func:`reduce_groups` hands all values of each key to a function. With a
   ``combine`` function the work is split: values are first reduced within
   every input batch, then the partial results of each key are combined, so
-  one hot key no longer lands whole on one task.
+  one hot key no longer lands whole on one task. With ``lists`` the function
+  takes plain lists and returns tuples, which suits tables of many small keys.
 - :func:`pipe_command` streams lines through an external program on every
   task, grouping by the text before the first tab in between when a reducer
   command is given, like a streaming map/reduce job.
@@ -18,12 +19,16 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MapFn = Callable[[pd.DataFrame], pd.DataFrame]
-ReduceFn = Callable[[tuple, pd.DataFrame], pd.DataFrame]
+ReduceFn = Callable[[tuple, pd.DataFrame], pd.DataFrame] | Callable[[tuple, dict[str, list]], list[tuple]]
+#: Reduces all keys of a frame.
+_FrameFn = Callable[[pd.DataFrame], pd.DataFrame]
 
 
 def map_records(df: DataFrame, fn: MapFn, schema: str) -> DataFrame:
@@ -36,34 +41,64 @@ def map_records(df: DataFrame, fn: MapFn, schema: str) -> DataFrame:
     return df.mapInPandas(run, schema)
 
 
-def _per_key(df: DataFrame, keys: list[str], fn: ReduceFn, schema: str) -> DataFrame:
-    """Apply ``fn(key, rows)`` to every key, many keys per Python call.
+def _on_frames(keys: list[str], fn: ReduceFn) -> _FrameFn:
+    """``fn`` takes the rows of a key as a pandas frame and returns one."""
+
+    def apply(rows: pd.DataFrame) -> pd.DataFrame:
+        groups = rows.groupby(keys, sort=False, dropna=False)
+        return pd.concat([fn(k if isinstance(k, tuple) else (k,), g) for k, g in groups], ignore_index=True)
+
+    return apply
+
+
+def _on_lists(keys: list[str], fn: ReduceFn, schema: str) -> _FrameFn:
+    """``fn`` takes the values of a key as one list per column and returns tuples; no frame is built per key."""
+    names = StructType.fromDDL(schema).names
+
+    def apply(rows: pd.DataFrame) -> pd.DataFrame:
+        codes = _key_codes(rows, keys)
+        order = np.argsort(codes, kind="stable")
+        starts = np.flatnonzero(np.diff(codes[order], prepend=-1)).tolist()
+        columns = {c: rows[c].iloc[order].tolist() for c in rows.columns}
+        found = []
+        for start, end in zip(starts, [*starts[1:], len(rows)]):
+            found += fn(tuple(columns[k][start] for k in keys), {c: v[start:end] for c, v in columns.items()})
+        return pd.DataFrame(found, columns=names)
+
+    return apply
+
+
+def _key_codes(rows: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    return rows.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+
+
+def _per_key(df: DataFrame, keys: list[str], apply: _FrameFn, schema: str) -> DataFrame:
+    """Reduce every key with ``apply``, many keys per Python call.
 
     Rows are clustered and sorted by key, then each partition streams through
     pandas: complete keys of a batch are reduced at once, and the last key of
-    a batch, which may continue in the next one, is carried over. Only the
-    rows of one key are ever held beyond a batch.
+    a batch, which may continue in the next one, waits for its other rows.
+    Only the rows of one key are ever held beyond a batch.
     """
     ordered = df.repartition(*keys).sortWithinPartitions(*keys)
 
-    def apply(rows: pd.DataFrame) -> list[pd.DataFrame]:
-        return [fn(k if isinstance(k, tuple) else (k,), g) for k, g in rows.groupby(keys, sort=False, dropna=False)]
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
+        waiting: list[pd.DataFrame] = []
         for batch in batches:
-            if carry is not None:
-                batch = pd.concat([carry, batch], ignore_index=True)
             if batch.empty:
                 continue
-            codes = batch.groupby(keys, sort=False, dropna=False).ngroup()
-            last = codes.iloc[-1]
-            carry = batch[codes == last]
-            done = apply(batch[codes != last])
-            if done:
-                yield pd.concat(done, ignore_index=True)
-        if carry is not None and not carry.empty:
-            yield pd.concat(apply(carry), ignore_index=True)
+            before = [w[keys].tail(1) for w in waiting[-1:]]
+            codes = _key_codes(pd.concat([*before, batch[keys]], ignore_index=True), keys)
+            goes_on, codes = codes[0] == codes[-1], codes[len(before) :]
+            if waiting and goes_on:
+                waiting.append(batch)
+                continue
+            last = codes == codes[-1]
+            if waiting or not last.all():
+                yield apply(pd.concat([*waiting, batch[~last]], ignore_index=True))
+            waiting = [batch[last]]
+        if waiting:
+            yield apply(pd.concat(waiting, ignore_index=True))
 
     return ordered.mapInPandas(run, schema)
 
@@ -75,6 +110,7 @@ def reduce_groups(
     schema: str,
     combine: ReduceFn | None = None,
     combine_schema: str | None = None,
+    lists: bool = False,
 ) -> DataFrame:
     """Apply ``fn(key, values)`` to all values of each key.
 
@@ -86,19 +122,27 @@ def reduce_groups(
     results of each key. A hot key is thus reduced on every task holding it,
     and only its partial results travel. Keys are handed to Python many at a
     time (see :func:`_per_key`), not one call per key.
+
+    A pandas frame per key costs about a millisecond. With ``lists``, ``fn``
+    and ``combine`` receive a dict of column name to list of values instead,
+    and return a list of tuples in the order of their schema.
     """
     keys = list(keys)
+
+    def on_keys(fn: ReduceFn, schema: str) -> _FrameFn:
+        return _on_lists(keys, fn, schema) if lists else _on_frames(keys, fn)
+
     if combine is None:
-        return _per_key(df, keys, fn, schema)
+        return _per_key(df, keys, on_keys(fn, schema), schema)
+    partial = on_keys(fn, combine_schema or schema)
 
     def combine_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = [fn(k if isinstance(k, tuple) else (k,), g) for k, g in batch.groupby(keys, sort=False, dropna=False)]
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+            if not batch.empty:
+                yield partial(batch)
 
     partials = df.mapInPandas(combine_batches, combine_schema or schema)
-    return _per_key(partials, keys, combine, schema)
+    return _per_key(partials, keys, on_keys(combine, schema), schema)
 
 
 def pipe_command(

@@ -115,6 +115,28 @@ def test_reduce_groups_keeps_null_keys(spark):
         assert {tuple(r) for r in found.collect()} == {("a", 5), (None, 5)}
 
 
+def test_reduce_groups_with_lists_takes_keys_longer_than_a_batch(spark):
+    """Keys that fill several batches, end with one, or are null; lists and frames give the same rows."""
+    sizes = {"a": 25, "b": 5, "c": 10, None: 30, "d": 1}
+    rows = spark.createDataFrame([(k, i) for k, n in sizes.items() for i in range(n)], "k string, n int").repartition(3)
+
+    def listed(key, values):
+        return [(key[0], sum(values["n"])), (key[0], -1)]
+
+    def framed(key, group):
+        return pd.DataFrame(listed(key, group), columns=["k", "n"]).astype({"k": object}).replace({float("nan"): None})
+
+    expected = sorted((str(k), n) for k, size in sizes.items() for n in (size * (size - 1) // 2, -1))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        for fn, lists in ((listed, True), (framed, False)):
+            found = U.reduce_groups(rows, ["k"], fn, "k string, n bigint", lists=lists).collect()
+            assert sorted((str(r.k), r.n) for r in found) == expected
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
 def test_sample_does_not_depend_on_the_layout(spark):
     lines = spark.range(4000).selectExpr("'f' as file", "id as byte_offset", "'1' as key", "'2' as value")
     few, many = (X.sample_edges(lines.repartition(n), 0.25).select("byte_offset") for n in (1, 7))
