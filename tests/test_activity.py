@@ -10,8 +10,9 @@ import pytest
 
 from tessera.operators.activity import trading_bursts, volume_bars
 from tessera.operators.citations import cut_lines, inverted_index_blocks
+from tessera.operators.models import return_profiles
 from tessera.operators.ticks import trade_ticks
-from tessera.operators.trade_context import overlap_covariance, price_dips
+from tessera.operators.trade_context import overlap_covariance, price_dips, return_correlations
 
 CELLS = "row_key STRING, family STRING, qualifier STRING, version BIGINT, value BINARY"
 DAY = 86_400
@@ -119,3 +120,13 @@ def test_blocks_of_a_hot_patent(spark):
     listed = [k for b in hot for k in b.citing_list.split(",")]
     assert listed == sorted(filter(None, keys)) and Counter(listed)["same"] == 50
     assert all(b.citing_list.split(",")[0] == b.first_citing and b.citing_list.split(",")[-1] == b.last_citing for b in hot)
+
+
+def test_correlations_of_prices_that_do_not_move(spark):
+    """Made-up hourly prices: A never moves, so it correlates with nothing, and C moves as B does."""
+    prices = {"A": [5.0] * 4, "B": [1.0, 2.0, 3.0, 9.0], "C": [2.0, 4.0, 6.0, 18.0]}
+    rows = [(f"{ric}|{3600 * hour}", "TsData", "TRDPRC_1", 1, struct.pack(">d", p)) for ric, ps in prices.items() for hour, p in enumerate(ps)]
+    found = {(r.ric_a, r.ric_b): (r.n_hours, r.correlation) for r in return_correlations(spark.createDataFrame(rows, CELLS)).collect()}
+    assert found == {("A", "B"): (3, None), ("A", "C"): (3, None), ("B", "C"): (3, pytest.approx(1.0))}
+    bars = spark.createDataFrame([("A", 60 * i, 5.0) for i in range(4)], "ric string, bar_s bigint, close double")
+    assert [(r.n_returns, r.autocorr) for r in return_profiles(bars).collect()] == [(3, 0.0)]
