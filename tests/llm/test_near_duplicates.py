@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from tessera.llm import near_duplicates
 from tessera.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 
@@ -50,5 +51,25 @@ def test_large_group_of_near_copies(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_near_copies_behind_distant_ones_cost_few_comparisons(spark, monkeypatch):
+    """Made-up copies: the first 40 differ from the text in three words, so they are similar to none of the others."""
+    compared, similar = [], near_duplicates._similar
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return similar(pairs, *args)
+
+    monkeypatch.setattr(near_duplicates, "_similar", counted)
+    base, rows = [f"w{i}" for i in range(100)], []
+    for i in range(400):
+        words = list(base)
+        for place in (i, i + 33, i + 66) if i < 40 else (i,):
+            words[place % 100] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(7)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected_groups(rows)
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_empty_table(no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
