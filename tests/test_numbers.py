@@ -9,7 +9,10 @@ import struct
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from tessera.functions.numbers import decode_be_double, java_double_string
+from tessera.operators.trade_context import usable_price
 
 
 def java_text(x: float) -> str:
@@ -78,3 +81,19 @@ def test_any_finite_double_round_trips_through_text(spark, xs):
     df = spark.createDataFrame([(x,) for x in xs], "x DOUBLE")
     for row in df.select("x", java_double_string("x").alias("t")).collect():
         assert float(row.t.replace("Infinity", "inf")) == row.x
+
+
+def test_bytes_are_converted_once(spark, capsys):
+    values = spark.range(1).select(F.to_binary(F.lpad(F.hex("id"), 16, "0")).alias("value"))
+    for decoded in (decode_be_double("value"), usable_price("value")):
+        values.select(decoded.alias("decoded")).explain()
+        assert capsys.readouterr().out.count("conv(") == 1
+
+
+def test_usable_prices_are_finite_and_above_zero(spark):
+    usable = [5e-324, 1.5, 1.7976931348623157e308]
+    others = [0.0, -0.0, -5e-324, -1.5, math.inf, -math.inf, math.nan, -math.nan]
+    rows = [(struct.pack(">d", x), x if x in usable else None) for x in usable + others]
+    rows += [(None, None), (b"", None), (b"\x40", None), (struct.pack(">d", 1.5) + b"\x00", None)]
+    found = spark.createDataFrame(rows, "value binary, price double").select("price", usable_price("value").alias("found"))
+    assert all(r.found == r.price for r in found.collect())
