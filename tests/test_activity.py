@@ -105,6 +105,24 @@ def test_covariance_sums_all_overlaps(cells, trades, slice_s):
     assert want and got == want
 
 
+def test_covariance_between_groups_of_instruments(spark):
+    """Made-up trades of 12 instruments before 1970, one with an endless return, met in groups instead of all at once."""
+    prices = {f"R{i}": [(s, 10.0 + (s * (i + 3)) % 7) for s in range(-400 + i, -10, 5 + i)] for i in range(11)}
+    prices["X"] = [(-300, 1e-300), (-290, 1e300), (-280, 1e300)]
+    rows = [(f"{ric}|{s}", "TsData", "TRDPRC_1", 1, struct.pack(">d", p)) for ric, ps in prices.items() for s, p in ps]
+    returns = {ric: [(a[0], b[0], b[1] / a[1] - 1 if a[1] > 1e-300 else float("inf")) for a, b in zip(ps, ps[1:])] for ric, ps in prices.items()}
+    want = {}
+    for a in returns:
+        for b in returns:
+            with np.errstate(invalid="ignore"):
+                both = [np.float64(x[2]) * y[2] for x in returns[a] for y in returns[b] if a < b and x[0] < y[1] and y[0] < x[1]]
+            if both:
+                want[a, b] = (len(both), pytest.approx(sum(both), abs=1e-12, nan_ok=True))
+    for group_size in (2, 1000):
+        found = overlap_covariance(spark.createDataFrame(rows, CELLS), slice_s=60, group_size=group_size).collect()
+        assert {(r.ric_a, r.ric_b): (r.n_overlaps, r.covariance) for r in found} == want
+
+
 def test_blocks_of_a_hot_patent(spark):
     keys = [f"k{i % 700}" for i in range(2000)] + ["same"] * 50 + ["", "é"]
     lines = [f"{k},hot" for k in keys] + ["a,rare", ",never"]
