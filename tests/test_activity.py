@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import struct
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tessera.operators.activity import trading_bursts, volume_bars
-from tessera.operators.citations import cut_lines, inverted_index_blocks
+from tessera.operators.citations import cocitation_pairs, cut_lines, inverted_index_blocks
 from tessera.operators.models import return_profiles
 from tessera.operators.ticks import trade_ticks
 from tessera.operators.trade_context import overlap_covariance, price_dips, return_correlations
@@ -140,6 +142,17 @@ def test_blocks_of_a_hot_patent(spark):
     assert all(b.citing_list.split(",")[0] == b.first_citing and b.citing_list.split(",")[-1] == b.last_citing for b in hot)
 
 
+def test_cocited_pairs_travel_as_lists(spark):
+    """Made-up citations with a hub and repeated lines; tasks exchange items with lists, never single pairs."""
+    cited = {f"k{i}": {1, 50 - i % 5, 2 + i % 7, 9 + i % 3} for i in range(40)} | {"alone": {1}}
+    lines = [f"{k},{v}" for k, vs in cited.items() for v in vs] * 2
+    pairs = cocitation_pairs(cut_lines(spark.createDataFrame([(x,) for x in lines], "line STRING")), min_count=3)
+    want = Counter(pair for vs in cited.values() for pair in combinations(sorted(vs), 2))
+    assert {(r.cited_a, r.cited_b): r.n_citing for r in pairs.collect()} == {p: n for p, n in want.items() if n >= 3}
+    exchanged = re.findall(r"hashpartitioning\(([^)]*), \d+\)", pairs._jdf.queryExecution().executedPlan().toString())
+    assert exchanged and not [e for e in exchanged if "," in e and "key" not in e]
+
+
 def test_correlations_of_prices_that_do_not_move(spark):
     """Made-up hourly prices: A never moves, so it correlates with nothing, and C moves as B does."""
     prices = {"A": [5.0] * 4, "B": [1.0, 2.0, 3.0, 9.0], "C": [2.0, 4.0, 6.0, 18.0]}
